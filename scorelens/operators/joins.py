@@ -80,4 +80,4 @@ def filter_by_roster(df: DataFrame, roster: DataFrame, on: str | Sequence[str],
     never match (so they never exclude anything either)."""
     keys = [on] if isinstance(on, str) else list(on)
     r = roster.select(*keys).dropna().distinct()
-    return df.join(r, keys, "left_semi" if keep else "left_anti")
+    return df.join(r, keys, "left_semi" if keep else "left_anti").select(*df.columns)

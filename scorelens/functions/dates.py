@@ -16,7 +16,7 @@ def parse_student_ref(text: str | Column) -> Column:
     """Student number from typed text: trimmed, ASCII digits only (leading
     zeros allowed), else NULL.  Numbers beyond BIGINT are NULL."""
     t = _trimmed(F.col(text) if isinstance(text, str) else text)
-    return F.when(t.rlike(r"^[0-9]+$"), F.try_cast(t, "bigint"))
+    return F.when(t.rlike(r"^[0-9]+$"), t.try_cast("bigint"))
 
 
 def parse_sat_on(text: str | Column) -> Column:

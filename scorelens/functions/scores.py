@@ -40,7 +40,7 @@ def parse_score(text: str | Column) -> tuple[Column, Column]:
     # out of range without being cast, so no length overflows an INT.
     small = F.length(digits) <= 3
     magnitude = F.when(digits == "", F.lit(0)).otherwise(
-        F.try_cast(digits, "int"))
+        digits.try_cast("int"))
     number = F.when(negative, -magnitude).otherwise(magnitude)
     in_range = small & number.between(SCORE_MIN, SCORE_MAX)
     issue = (F.when(missing, F.lit("missing"))

@@ -25,3 +25,10 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     if staged.count() <= max_rows:
         return F.broadcast(staged)
     return staged
+
+
+def stage(df: DataFrame) -> DataFrame:
+    """Materialize `df` in the shared checkpoint folder and cut its lineage,
+    for a derived table that an iterative algorithm reads many times."""
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

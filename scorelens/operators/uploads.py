@@ -23,8 +23,10 @@ MERGED_COLUMNS = ["sitting_id", "student_id", "school_code", "term", "sat_at", *
 
 def distinct_lines(uploads: DataFrame) -> DataFrame:
     """One row per (upload_id, line_no).  Repeated lines are exact copies,
-    so a distinct over the kept columns is enough."""
-    return uploads.distinct()
+    so a distinct over the kept columns is enough.  The free-text comment,
+    which no check reads and which can run to thousands of characters, is
+    dropped before the shuffle."""
+    return uploads.drop("comment").distinct()
 
 
 def parse_lines(uploads: DataFrame) -> DataFrame:

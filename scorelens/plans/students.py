@@ -3,11 +3,12 @@ students at risk."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelens.operators.prepare import composite_score, sitting_fails
 from scorelens.operators.ranking import top_k
+from scorelens.operators.sequences import previous_in_sequence
 from scorelens.plans.common import sittings
 
 SCORES = ["math_score", "reading_score", "writing_score"]
@@ -15,13 +16,16 @@ SCORES = ["math_score", "reading_score", "writing_score"]
 
 def student_progress(spark: SparkSession, folder: str) -> DataFrame:
     """For each sitting, the change in the student's average score since the
-    student's previous sitting (ordered by sat_at, then sitting_id)."""
-    df = composite_score(sittings(spark, folder, ["student_id", "sat_at", *SCORES]))
-    w = Window.partitionBy("student_id").orderBy("sat_at", "sitting_id")
-    return df.select(
-        "sitting_id", "student_id", "sat_at", "average",
-        F.lag("sitting_id").over(w).alias("prev_sitting_id"),
-        (F.col("average") - F.lag("average").over(w)).alias("change"))
+    student's previous sitting (ordered by sat_at, then sitting_id).  The
+    predecessor is found without holding a student's whole history in one
+    task, so a student with an outsized number of sittings does not stall
+    the job."""
+    df = composite_score(sittings(spark, folder, ["student_id", "sat_at", *SCORES])).select(
+        "sitting_id", "student_id", "sat_at", "average")
+    out = previous_in_sequence(df, "student_id", ["sat_at", "sitting_id"],
+                               ["sitting_id", "average"])
+    return out.select("sitting_id", "student_id", "sat_at", "average", "prev_sitting_id",
+                      (F.col("average") - F.col("prev_average")).alias("change"))
 
 
 STUDENT_PROGRESS_SQL = """

@@ -170,12 +170,13 @@ FROM p GROUP BY upload_id
 
 def conflicting_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """Sittings reported in several upload lines whose parsed scores
-    disagree.  Lines are first reduced per (sitting, score set), so the
-    distinct count is a plain count over small groups."""
-    lines = validate_scores(spark, folder).select("upload_id", "line_no", *SCORES)
-    meta = up.distinct_lines(_uploads(spark, folder).select(
-        "upload_id", "line_no", "sitting_id", "received_at"))
-    parsed = meta.join(lines, ["upload_id", "line_no"]).where(F.col("sitting_id").isNotNull())
+    disagree.  One de-duplication of the lines, then a reduction per
+    (sitting, score set), so the distinct count is a plain count over small
+    groups."""
+    raw = up.distinct_lines(_uploads(spark, folder).select(
+        "upload_id", "line_no", "sitting_id", "received_at", *SCORES))
+    parsed = _validate(raw.where(F.col("sitting_id").isNotNull()),
+                       keep=["sitting_id", "received_at"])
     sets = parsed.groupBy("sitting_id", *SCORES).agg(
         F.count("*").alias("n"), F.min("received_at").alias("lo"),
         F.max("received_at").alias("hi"))

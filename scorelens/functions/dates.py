@@ -5,17 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ASCII_SPACE = r"[ \t\n\r\f\u000B]"
-
-
-def _trimmed(c: Column) -> Column:
-    return F.regexp_replace(c, f"^{_ASCII_SPACE}+|{_ASCII_SPACE}+$", "")
+from scorelens.functions.scores import trim_ascii
 
 
 def parse_student_ref(text: str | Column) -> Column:
     """Student number from typed text: trimmed, ASCII digits only (leading
     zeros allowed), else NULL.  Numbers beyond BIGINT are NULL."""
-    t = _trimmed(F.col(text) if isinstance(text, str) else text)
+    t = trim_ascii(F.col(text) if isinstance(text, str) else text)
     return F.when(t.rlike(r"^[0-9]+$"), t.try_cast("bigint"))
 
 

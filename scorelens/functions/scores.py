@@ -12,15 +12,16 @@ PASS_MARK = 60
 # Valid score range, inclusive.
 SCORE_MIN, SCORE_MAX = 0, 100
 
-_ASCII_SPACE = r"[ \t\n\r\f\u000B]"
+# ASCII whitespace trimmed from typed text.
+ASCII_WHITESPACE = " \t\n\r\f\u000b"
 
 
 def score_column(subject: str) -> str:
     return f"{subject}_score"
 
 
-def _trimmed(text: Column) -> Column:
-    return F.regexp_replace(text, f"^{_ASCII_SPACE}+|{_ASCII_SPACE}+$", "")
+def trim_ascii(text: Column) -> Column:
+    return F.btrim(text, F.lit(ASCII_WHITESPACE))
 
 
 def parse_score(text: str | Column) -> tuple[Column, Column]:
@@ -30,23 +31,19 @@ def parse_score(text: str | Column) -> tuple[Column, Column]:
     An optional sign followed by ASCII digits is a whole number (leading
     zeros allowed); anything else is `unparseable`.  A whole number outside
     0..100 is `out_of_range`.  The value is set only for valid scores.
+    One pattern test per value; the number itself comes from a checked
+    decimal cast, which is NULL (so out of range) for numbers too long to
+    hold.
     """
-    t = _trimmed(F.col(text) if isinstance(text, str) else text)
+    t = trim_ascii(F.col(text) if isinstance(text, str) else text)
     missing = t.isNull() | (t == "")
     whole = t.rlike(r"^[+-]?[0-9]+$")
-    negative = F.startswith(t, F.lit("-"))
-    digits = F.regexp_replace(t, r"^[+-]?0*", "")
-    # At most three significant digits can be in range; longer numbers are
-    # out of range without being cast, so no length overflows an INT.
-    small = F.length(digits) <= 3
-    magnitude = F.when(digits == "", F.lit(0)).otherwise(
-        digits.try_cast("int"))
-    number = F.when(negative, -magnitude).otherwise(magnitude)
-    in_range = small & number.between(SCORE_MIN, SCORE_MAX)
+    in_range = F.coalesce(t.try_cast("decimal(38,0)").between(SCORE_MIN, SCORE_MAX),
+                          F.lit(False))
     issue = (F.when(missing, F.lit("missing"))
               .when(~whole, F.lit("unparseable"))
               .when(~in_range, F.lit("out_of_range")))
-    value = F.when(~missing & whole & in_range, number.cast("int"))
+    value = F.when(~missing & whole & in_range, t.try_cast("decimal(38,0)").cast("int"))
     return value, issue
 
 

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from scorelens.functions.dates import parse_sat_on, parse_student_ref
 from scorelens.functions.labels import LABELS, clean_label
-from scorelens.functions.scores import SUBJECTS, parse_score, score_column, score_issue
+from scorelens.functions.scores import (
+    SUBJECTS, parse_score, score_column, score_issue, trim_ascii,
+)
 
 SCORES = [score_column(s) for s in SUBJECTS]
 
@@ -51,7 +53,7 @@ def parse_lines(uploads: DataFrame) -> DataFrame:
     return uploads.select(
         "upload_id", "line_no", "received_at", "sitting_id",
         student_id.alias("student_id"),
-        F.upper(F.trim(F.regexp_replace("school_code", r"^\s+|\s+$", ""))).alias("school_code"),
+        F.upper(trim_ascii(F.col("school_code"))).alias("school_code"),
         sat_on.alias("sat_on"),
         *[clean_label(c).alias(c) for c in LABELS],
         *[v.alias(k) for k, v in values.items()],

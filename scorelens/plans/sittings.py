@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scorelens.functions.labels import LABELS
+from scorelens.functions.labels import LABELS, clean_label
 from scorelens.functions.scores import SUBJECTS
 from scorelens.operators import joins
 from scorelens.operators.prepare import (
@@ -97,7 +97,7 @@ def select_students(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("math_score") >= 90)
         & F.col("reading_score").between(80, 100)
         & F.col("school_code").startswith("SC")
-        & (F.lower(F.trim(F.regexp_replace("test_prep", r"\s+", " "))) == "completed"))
+        & (clean_label("test_prep") == "completed"))
     return one_per_sitting(df.select("sitting_id", "student_id", "school_code", "term", *SCORES))
 
 

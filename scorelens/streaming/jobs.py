@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scorelens.functions.scores import PASS_MARK
+from scorelens.functions.scores import PASS_MARK, trim_ascii
 from scorelens.operators import uploads as up
 from scorelens.operators.prepare import scores_long
 from scorelens.streaming.common import latest_rows, read_sink, start, stream_table
@@ -33,7 +33,7 @@ def upload_counts_stream(spark: SparkSession, folder: str, sink: str, checkpoint
     late are still counted -- and the per-file counts are a running
     aggregation whose state holds one row per file."""
     lines = stream_table(spark, folder, "score_uploads", max_files_per_trigger).select(
-        F.upper(F.trim(F.regexp_replace("school_code", r"^\s+|\s+$", ""))).alias("school"),
+        F.upper(trim_ascii(F.col("school_code"))).alias("school"),
         _day("received_at").alias("day_start"), "upload_id", "line_no")
     per_file = (lines.dropDuplicates(["upload_id", "line_no"])
                      .groupBy("school", "day_start", "upload_id").agg(F.count("*").alias("n")))

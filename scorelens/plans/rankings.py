@@ -168,3 +168,38 @@ SELECT school_code, term, mean_math,
        mean_math - lag(mean_math) OVER (PARTITION BY school_code ORDER BY term) AS change
 FROM t
 """
+
+
+def _term_index(term: F.Column) -> F.Column:
+    """Position of a `YYYY-Tn` exam window on a time axis: year * 3 + n."""
+    return (F.substring(term, 1, 4).try_cast("int") * 3
+            + F.substring(term, 7, 1).try_cast("int"))
+
+
+def school_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per school, the least-squares slope of its mean math score per term
+    against the term's position in time (points per exam window), over the
+    terms in which it has math scores; NULL with fewer than two terms.  The
+    fit runs over one row per school and term."""
+    df = sittings(spark, folder, ["school_code", "term", "math_score"]).where(
+        F.col("math_score").isNotNull())
+    per_term = df.groupBy("school_code", "term").agg(F.avg("math_score").alias("mean_math"))
+    x = _term_index(F.col("term")).cast("double")
+    return per_term.groupBy("school_code").agg(
+        F.count("*").alias("n_terms"),
+        F.regr_slope(F.col("mean_math"), x).alias("slope"),
+        F.avg("mean_math").alias("mean_of_terms"))
+
+
+SCHOOL_TREND_SQL = """
+WITH s AS (SELECT DISTINCT sitting_id, school_code, term, math_score FROM exam_scores
+           WHERE math_score IS NOT NULL),
+     t AS (SELECT school_code, term, avg(math_score) AS mean_math,
+                  (TRY_CAST(substr(term, 1, 4) AS INT) * 3
+                   + TRY_CAST(substr(term, 7, 1) AS INT))::DOUBLE AS x
+           FROM s GROUP BY school_code, term)
+SELECT school_code, count(*)::BIGINT AS n_terms,
+       CASE WHEN count(*) >= 2 THEN regr_slope(mean_math, x) END AS slope,
+       avg(mean_math)::DOUBLE AS mean_of_terms
+FROM t GROUP BY school_code
+"""

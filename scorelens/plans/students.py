@@ -1,15 +1,17 @@
-"""Per-student histories: progress between sittings, latest sitting and
-students at risk."""
+"""Per-student histories: progress between sittings, latest sitting,
+students at risk and grade transitions."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scorelens.operators.joins import assign_grades
 from scorelens.operators.prepare import composite_score, sitting_fails
 from scorelens.operators.ranking import top_k
 from scorelens.operators.sequences import previous_in_sequence
 from scorelens.plans.common import sittings
+from scorelens.sources.tables import read_table
 
 SCORES = ["math_score", "reading_score", "writing_score"]
 
@@ -94,3 +96,42 @@ SELECT a.student_id, a.sitting_id AS last_sitting_id, b.sitting_id AS prev_sitti
 FROM f a JOIN f b ON a.student_id = b.student_id AND a.k = 1 AND b.k = 2
 WHERE a.fails AND b.fails
 """
+
+
+def grade_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """How students' math grades (default bands) move between consecutive
+    sittings: per (from_grade, to_grade), the number of consecutive sitting
+    pairs of a student with both math scores present, and its share of the
+    pairs leaving from_grade.
+
+    The previous sitting comes from the skew-safe sequence operator; grades
+    come from the band list broadcast after a size check."""
+    df = sittings(spark, folder, ["student_id", "sat_at", "math_score"])
+    pairs = previous_in_sequence(df, "student_id", ["sat_at", "sitting_id"], ["math_score"])
+    pairs = pairs.where(F.col("math_score").isNotNull() & F.col("prev_math_score").isNotNull())
+    bands = read_table(spark, folder, "grade_bands").where(F.col("scheme") == "default")
+    graded = assign_grades(
+        pairs.select(F.col("prev_math_score").alias("from_score"),
+                     F.col("math_score").alias("to_score")),
+        bands, ["from", "to"])
+    counts = graded.groupBy(F.col("from_grade"), F.col("to_grade")).agg(
+        F.count("*").alias("n_pairs"))
+    share = F.col("n_pairs") / F.sum("n_pairs").over(Window.partitionBy("from_grade"))
+    return counts.withColumn("share", share)
+
+
+GRADE_TRANSITIONS_SQL = """
+WITH s AS (SELECT DISTINCT sitting_id, student_id, sat_at, math_score FROM exam_scores),
+     p AS (SELECT math_score AS to_score,
+                  lag(math_score) OVER (PARTITION BY student_id ORDER BY sat_at, sitting_id)
+                    AS from_score
+           FROM s),
+     b AS (SELECT * FROM grade_bands WHERE scheme = 'default'),
+     g AS (SELECT (SELECT grade FROM b WHERE from_score >= lo AND from_score < hi) AS from_grade,
+                  (SELECT grade FROM b WHERE to_score >= lo AND to_score < hi) AS to_grade
+           FROM p WHERE from_score IS NOT NULL AND to_score IS NOT NULL),
+     c AS (SELECT from_grade, to_grade, count(*)::BIGINT AS n_pairs FROM g GROUP BY ALL)
+SELECT from_grade, to_grade, n_pairs,
+       n_pairs / sum(n_pairs) OVER (PARTITION BY from_grade) AS share
+FROM c
+"""

@@ -238,3 +238,39 @@ SELECT coalesce(s.sitting_id, a.sitting_id) AS sitting_id,
        coalesce(a.received_at, s.loaded_at) AS updated_at
 FROM s FULL OUTER JOIN a ON s.sitting_id = a.sitting_id
 """
+
+
+def upload_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per school, how many whole days after a sitting its first upload line
+    arrived: the number of sittings reported, and the exact quartiles and
+    median of the delay.
+
+    First arrival per sitting is a map-side min over the lines; the join to
+    the stored sittings is on sitting_id, and the quantiles come from Spark's
+    percentile over a (school, delay) frequency table."""
+    first = (_uploads(spark, folder).where(F.col("sitting_id").isNotNull())
+             .groupBy("sitting_id").agg(F.min("received_at").alias("first_received")))
+    stored = one_per_sitting(exam_table(spark, folder).select("sitting_id", "school_code",
+                                                              "sat_at"))
+    micros = F.timestamp_diff("MICROSECOND", F.col("sat_at"), F.col("first_received"))
+    delays = stored.join(first, "sitting_id").select(
+        "school_code", F.floor(micros / F.lit(86_400_000_000)).cast("int").alias("delay_days"))
+    freq = delays.groupBy("school_code", "delay_days").agg(F.count("*").alias("n"))
+    out = freq.groupBy("school_code").agg(
+        F.sum("n").cast("bigint").alias("n_sittings"),
+        F.percentile(F.col("delay_days"), [0.25, 0.5, 0.75], F.col("n")).alias("_q"))
+    return out.select("school_code", "n_sittings", F.col("_q")[0].alias("q25_days"),
+                      F.col("_q")[1].alias("median_days"), F.col("_q")[2].alias("q75_days"))
+
+
+UPLOAD_LATENCY_SQL = """
+WITH f AS (SELECT sitting_id, min(received_at) AS first_received FROM score_uploads
+           WHERE sitting_id IS NOT NULL GROUP BY sitting_id),
+     s AS (SELECT DISTINCT sitting_id, school_code, sat_at FROM exam_scores),
+     d AS (SELECT school_code,
+                  floor((epoch_us(first_received) - epoch_us(sat_at)) / 86400000000)::INT AS days
+           FROM s JOIN f USING (sitting_id))
+SELECT school_code, count(*)::BIGINT AS n_sittings, quantile_cont(days, 0.25) AS q25_days,
+       quantile_cont(days, 0.5) AS median_days, quantile_cont(days, 0.75) AS q75_days
+FROM d GROUP BY school_code
+"""

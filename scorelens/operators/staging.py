@@ -10,7 +10,7 @@ from scorelens.session import work_dir
 # Largest derived table that is shipped whole to every task.  Group
 # statistics, score frequency tables and reference lists sit far below it;
 # anything larger is joined with a shuffle instead.
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_ROWS = 1_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

@@ -17,6 +17,10 @@ DEFAULT_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Streaming state (seen lines and sittings, latest line per sitting)
+    # grows with the data, so it lives in RocksDB rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # Checkpointed derived tables are removed once no plan refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

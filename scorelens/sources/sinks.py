@@ -29,10 +29,11 @@ def write_report(df: DataFrame, path: str, fmt: str = "parquet",
 def write_partitioned(df: DataFrame, path: str, column: str) -> None:
     """Write Parquet partitioned by `column`, failing if `path` exists.
 
-    Rows are clustered by the partition column first, so each task writes
-    few files per partition value rather than one per value it happens to
-    hold."""
-    (df.repartition(column).write.mode("error")
+    A rebalance on the partition column clusters each value's rows into few
+    tasks, so files are few and of the advisory size; adaptive execution
+    splits a value holding a large share of the rows over several tasks
+    instead of writing it from one."""
+    (df.hint("rebalance", column).write.mode("error")
        .partitionBy(column).parquet(path))
 
 

@@ -111,3 +111,22 @@ def validate_scores(df: DataFrame, subjects: Sequence[str] = SUBJECTS,
         issues.append(score_issue(s, issue))
     return df.select(*keep, *[v.alias(k) for k, v in values.items()],
                      F.concat_ws(",", *issues).alias("issues"))
+
+
+def select_students(df: DataFrame, columns: Sequence[str], where: Column | str | None = None
+                    ) -> DataFrame:
+    """Project `columns` of the rows matching `where` (a Column or a SQL
+    predicate: comparisons, AND/OR/NOT, BETWEEN, IN, LIKE, IS NULL).  A row
+    whose predicate is NULL is not kept.  Filters on stored columns reach
+    the Parquet scan."""
+    out = df.where(F.expr(where) if isinstance(where, str) else where) if where is not None else df
+    return out.select(*columns)
+
+
+def distinct_values(df: DataFrame, columns: Sequence[str], count: str | None = None
+                    ) -> DataFrame:
+    """The combinations of `columns` that occur (NULL is a value), with
+    their number of rows in `count` when a name is given."""
+    if count is None:
+        return df.select(*columns).distinct()
+    return df.groupBy(*columns).agg(F.count("*").alias(count))

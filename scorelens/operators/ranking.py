@@ -104,3 +104,19 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, by: Sequence[str] = ()
         return top.withColumn(position, F.row_number().over(Window.orderBy(*order)))
     w = Window.partitionBy(*by).orderBy(*order)
     return df.withColumn(position, F.row_number().over(w)).where(F.col(position) <= k)
+
+
+def top_students(df: DataFrame, score: str, k: int, key: str, by: Sequence[str] = (),
+                 ascending: bool = False, with_ties: bool = False) -> DataFrame:
+    """Best (or, with `ascending`, worst) `k` rows by `score` per group,
+    skipping NULL scores.  Ties break on `key` and rows are numbered 1..k in
+    `position`; with `with_ties`, every row tied at a kept score stays and
+    carries its `rank` instead."""
+    scored = df.where(F.col(score).isNotNull())
+    if with_ties:
+        if ascending:
+            flipped = scored.withColumn("_neg", -F.col(score))
+            return top_with_ties(flipped, "_neg", k, by).drop("_neg")
+        return top_with_ties(scored, score, k, by)
+    direction = F.col(score).asc() if ascending else F.col(score).desc()
+    return top_k(scored, [direction, F.col(key).asc()], k, by)

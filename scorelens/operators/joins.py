@@ -64,10 +64,11 @@ def compare_to_group(df: DataFrame, score: str, by: Sequence[str] = ()) -> DataF
             cond = c if cond is None else cond & c
         out = df.join(s, cond, "left").drop(*[f"_g_{k}" for k in by])
     else:
-        # One group: its two statistics enter as scalar subqueries, computed
+        # One group: its statistics enter as one scalar subquery, computed
         # once and read as constants by every row.
-        out = df.withColumns({"group_mean": stats.select("group_mean").scalar(),
-                              "_sd": stats.select("_sd").scalar()})
+        out = df.withColumn("_g", stats.select(F.struct("group_mean", "_sd")).scalar())
+        out = out.withColumns({"group_mean": F.col("_g.group_mean"),
+                               "_sd": F.col("_g._sd")}).drop("_g")
     delta = F.col(score) - F.col("group_mean")
     z = F.when(F.col("_sd") != 0, delta / F.col("_sd"))
     return out.withColumns({"delta": delta, "z_score": z}).drop("_sd")

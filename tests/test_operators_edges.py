@@ -193,3 +193,11 @@ def test_report_round_trip(spark, edge, scratch_dir, fmt):
     assert back.exceptAll(edge).count() == 0 and edge.exceptAll(back).count() == 0
     with pytest.raises(Exception):
         write_report(edge, path, fmt)
+
+
+def test_compare_to_whole_table(edge):
+    out = {r.student_id: r for r in joins.compare_to_group(edge, "math_score").collect()}
+    # math scores present: 100, 100, 60, 59, 0, 90 -> mean 68.1666...
+    assert math.isclose(out[1].group_mean, 409 / 6)
+    assert out[5].z_score is None and out[5].delta is None
+    assert math.isclose(out[3].delta, 60 - 409 / 6)

@@ -15,8 +15,25 @@ from scorelens.streaming.common import latest_rows, read_sink, start, stream_tab
 SCORES = ["math_score", "reading_score", "writing_score"]
 
 
+# Wall-clock times are TIMESTAMP_NTZ.  Event-time operators need a zoned
+# TIMESTAMP, so a wall-clock time is encoded as the instant with the same
+# reading in UTC and decoded the same way; neither step depends on the
+# session time zone.
+def _epoch() -> F.Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def _as_instant(ntz: F.Column) -> F.Column:
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), ntz))
+
+
+def _as_wall_clock(instant: F.Column) -> F.Column:
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch())
+
+
 def _day(ts: str) -> F.Column:
-    return F.date_trunc("DAY", F.col(ts)).cast("timestamp_ntz")
+    """Midnight starting the calendar day of a wall-clock time."""
+    return F.to_date(F.col(ts)).cast("timestamp_ntz")
 
 
 # --- running upload counts per school and arrival day -----------------------
@@ -86,17 +103,14 @@ def late_uploads_stream(spark: SparkSession, folder: str, sink: str, checkpoint:
     the latest arrival by `lateness`: a line older than that is dropped, a
     window is emitted once the watermark passes its end, and its state is
     then freed.  Repeated lines are dropped within the same watermark."""
-    # Watermarks need a zoned timestamp: the wall-clock arrival time is read
-    # in the session time zone and the window bounds are turned back into
-    # wall-clock times the same way, so the zone cancels out.
     lines = stream_table(spark, folder, "score_uploads", max_files_per_trigger).select(
-        "upload_id", "line_no", F.col("received_at").cast("timestamp").alias("received_at"))
+        "upload_id", "line_no", _as_instant(F.col("received_at")).alias("received_at"))
     counted = (lines.withWatermark("received_at", lateness)
                     .dropDuplicatesWithinWatermark(["upload_id", "line_no"])
                     .groupBy(F.window("received_at", "1 hour").alias("w"))
                     .agg(F.count("*").alias("n_lines"))
-                    .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-                            F.col("w.end").cast("timestamp_ntz").alias("window_end"),
+                    .select(_as_wall_clock(F.col("w.start")).alias("window_start"),
+                            _as_wall_clock(F.col("w.end")).alias("window_end"),
                             "n_lines"))
     return start(counted, sink, checkpoint, "append", once)
 

@@ -100,3 +100,20 @@ def test_late_uploads_drop_only_lines_behind_the_watermark(spark, odd, scratch_d
     assert 0 < total <= distinct_lines
     for r in windows:
         assert (r.window_end - r.window_start).total_seconds() == 3600
+
+
+def test_windows_follow_wall_clock_in_any_session_zone(spark, sf001, scratch_dir):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        jobs.upload_counts_stream(spark, sf001, f"{scratch_dir}/c", f"{scratch_dir}/ck"
+                                  ).awaitTermination()
+        got = assert_same(jobs.upload_counts(spark, f"{scratch_dir}/c"), sf001,
+                          streams.STREAM_UPLOAD_COUNTS_SQL)
+        assert got > 0
+        jobs.late_uploads_stream(spark, sf001, f"{scratch_dir}/w", f"{scratch_dir}/wk"
+                                 ).awaitTermination()
+        for r in jobs.late_upload_windows(spark, f"{scratch_dir}/w").collect():
+            assert r.window_start.minute == 0 and r.window_start.second == 0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

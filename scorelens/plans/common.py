@@ -19,11 +19,11 @@ def sittings(spark: SparkSession, folder: str, columns: Sequence[str],
              clean: Sequence[str] = ()) -> DataFrame:
     """One row per distinct sitting with `columns` (plus sitting_id), the
     `clean` label columns cleaned.  Only these columns are read and
-    shuffled."""
+    shuffled.  Copies are identical as stored, so labels are cleaned after
+    the de-duplication, in the tasks that follow the shuffle."""
     cols = ["sitting_id", *[c for c in columns if c != "sitting_id"]]
-    df = exam_table(spark, folder).select(
-        *[clean_label(c).alias(c) if c in clean else c for c in cols])
-    return one_per_sitting(df)
+    df = one_per_sitting(exam_table(spark, folder).select(*cols))
+    return df.select(*[clean_label(c).alias(c) if c in clean else c for c in cols])
 
 
 # DuckDB form of the label cleaning, for the reference SQL of the reports.

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from scorelens.functions.scores import PASS_MARK, trim_ascii
 from scorelens.operators import uploads as up
 from scorelens.operators.prepare import scores_long
+from scorelens.sources.sinks import write_new_version
 from scorelens.streaming.common import latest_rows, read_sink, start, stream_table
 
 SCORES = ["math_score", "reading_score", "writing_score"]
@@ -145,3 +146,10 @@ def merged_scores(spark: SparkSession, stored: DataFrame, sink: str) -> DataFram
               "math_score int, reading_score int, writing_score int, issues string")
     lines = read_sink(spark, sink, schema).select(*up.PARSED_COLUMNS)
     return up.merge_uploads(stored, lines).select(*up.MERGED_COLUMNS)
+
+
+def publish_merged(spark: SparkSession, stored: DataFrame, sink: str, table_root: str) -> str:
+    """Commit the merged score table as of the last processed batch as the
+    next version of the versioned table under `table_root` (readers of the
+    table switch to it only once it is complete).  Returns its path."""
+    return write_new_version(merged_scores(spark, stored, sink), table_root)

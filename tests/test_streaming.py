@@ -78,6 +78,8 @@ def test_ingest_stream_resumes_without_loss_or_double_application(spark, odd, sc
     want = uploads.upsert_score_uploads(spark, odd).select(*MERGED_COLUMNS)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    published = spark.read.parquet(jobs.publish_merged(spark, stored, sink, f"{scratch_dir}/t"))
+    assert published.select(*MERGED_COLUMNS).exceptAll(want).count() == 0
 
 
 def test_upload_counts_resume(spark, odd, scratch_dir):

@@ -1,7 +1,6 @@
 import pytest
 
 from scorelens.plans import uploads as p
-from scorelens.sources.tables import SchemaMismatch
 from tests.oracle import assert_same
 
 CASES = [

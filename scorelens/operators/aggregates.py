@@ -101,7 +101,9 @@ def score_quantiles(df: DataFrame, probs: Sequence[float] = (0.25, 0.5, 0.75),
     distinct score by its count, so the aggregation buffer holds one entry
     per distinct score rather than every score."""
     names = list(names or [f"q{round(p * 100):02d}" for p in probs])
-    freq = score_frequencies(df, by, subjects).where(F.col("score").isNotNull())
+    # NULL scores are kept so a subject nobody sat still has its row (of
+    # NULLs); percentile itself skips them.
+    freq = score_frequencies(df, by, subjects)
     agg = freq.groupBy(*by, "subject").agg(
         F.percentile(F.col("score"), list(probs), F.col("n")).alias("_q"))
     return agg.select(*by, "subject",

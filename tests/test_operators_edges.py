@@ -201,3 +201,9 @@ def test_compare_to_whole_table(edge):
     assert math.isclose(out[1].group_mean, 409 / 6)
     assert out[5].z_score is None and out[5].delta is None
     assert math.isclose(out[3].delta, 60 - 409 / 6)
+
+
+def test_quantiles_of_a_subject_nobody_sat(edge):
+    none_sat = edge.withColumn("writing_score", F.lit(None).cast("int"))
+    q = {r.subject: r for r in agg.score_quantiles(none_sat, probs=(0.5,)).collect()}
+    assert set(q) == {"math", "reading", "writing"} and q["writing"].q50 is None

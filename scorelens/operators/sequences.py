@@ -1,71 +1,158 @@
-"""Ordered neighbours within a key, without putting a whole key in one task."""
+"""Ordered neighbours and positions within a key, without putting a whole
+key in one task.
+
+A window partitioned by the key would hold all of a key's rows in one task.
+Instead rows are range-partitioned on (key, order...), so a key with very
+many rows spans several consecutive partitions of bounded size.  One pass
+over each partition (Arrow batches, vectorized) summarizes it -- its first
+and last key, its last row, how many rows its last key has -- giving one row
+per partition.  A single small task turns those summaries into what each
+partition needs from the ones before it (the preceding row, and how many
+rows of its first key came earlier), which is broadcast back for a second
+in-order pass.  The range-partitioned rows are checkpointed once so both
+passes see the same partitions.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scorelens.operators.staging import stage
 
 
-def previous_in_sequence(df: DataFrame, key: str, order: Sequence[str],
-                         carry: Sequence[str], partitions: int | None = None) -> DataFrame:
-    """Add `prev_<c>` for each column c of `carry`: its value in the row just
-    before this one among rows with the same `key`, ordered by `order`
-    (which must make the order total); NULL for a key's first row.
-
-    A window partitioned by `key` would hold all of a key's rows in one
-    task.  Instead rows are range-partitioned on (key, order...), so a key
-    with very many rows spans several consecutive partitions of bounded
-    size.  Each partition is walked once in order (Arrow batches, a
-    vectorized shift), and its first row takes its predecessor from a table
-    holding the last row of every partition -- one row per partition, so it
-    is broadcast.  The range-partitioned rows are checkpointed once so both
-    uses see the same partitions."""
+def _same(a, b) -> bool:
+    """Key equality with NULL equal to NULL, as in a window partition."""
+    if pd.isna(a) and pd.isna(b):
+        return True
+    if pd.isna(a) or pd.isna(b):
+        return False
+    return a == b
+
+
+def _keys_equal(left: pd.Series, right: pd.Series) -> pd.Series:
+    return (left == right) | (left.isna() & right.isna())
+
+
+def sequence_context(df: DataFrame, key: str, order: Sequence[str], carry: Sequence[str] = (),
+                     position: str | None = None, partitions: int | None = None) -> DataFrame:
+    """Add, per row, `prev_<c>` for each column c of `carry` (its value in the
+    row just before among rows with the same `key`, ordered by `order`,
+    which must make the order total; NULL for a key's first row) and, when
+    `position` names a column, the row's 1-based place in its key's order.
+    NULL keys form one group."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [key, *order]
+    names = [f.name for f in df.schema.fields]
     ranked = stage(df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
                      .withColumn("_pid", F.spark_partition_id()))
-    last = ranked.groupBy("_pid").agg(
-        F.max_by(F.struct(key, *carry), F.struct(*sort_cols)).alias("_last"))
-    before = F.lag("_last").over(Window.orderBy("_pid"))
-    boundary = last.select("_pid", before.alias("_b")).select(
-        "_pid", F.col("_b").isNotNull().alias("_b_present"), F.col(f"_b.{key}").alias("_b_key"),
-        *[F.col(f"_b.{c}").alias(f"_b_{c}") for c in carry])
+    key_type = df.schema[key].dataType
+    carry_fields = [T.StructField(c, df.schema[c].dataType, True) for c in carry]
+    summary_schema = T.StructType([
+        T.StructField("_pid", T.IntegerType()), T.StructField("first_key", key_type),
+        T.StructField("last_key", key_type), T.StructField("n_rows", T.LongType()),
+        T.StructField("n_last", T.LongType()), *carry_fields])
+
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        first = last = None
+        n_rows = n_last = 0
+        last_vals: list = []
+        pid = None
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            pid = int(pdf["_pid"].iloc[0])
+            keys = pdf[key]
+            if first is None:
+                first = (keys.iloc[0],)
+            tail_key = keys.iloc[-1]
+            in_tail = int(_keys_equal(keys, pd.Series([tail_key] * len(keys),
+                                                      index=keys.index)).sum())
+            if last is not None and _same(last[0], tail_key) and in_tail == len(pdf):
+                n_last += in_tail
+            else:
+                n_last = in_tail
+            last = (tail_key,)
+            n_rows += len(pdf)
+            last_vals = [pdf[c].iloc[-1] for c in carry]
+        if pid is not None:
+            row = {"_pid": [pid], "first_key": [first[0]], "last_key": [last[0]],
+                   "n_rows": [n_rows], "n_last": [n_last]}
+            row.update({c: [v] for c, v in zip(carry, last_vals)})
+            yield pd.DataFrame(row)
+
+    boundary_fields = [
+        T.StructField("_pid", T.IntegerType()), T.StructField("_b_present", T.BooleanType()),
+        T.StructField("_b_key", key_type), T.StructField("_b_carry_n", T.LongType()),
+        *[T.StructField(f"_b_{c}", df.schema[c].dataType, True) for c in carry]]
+
+    def link(pdf: pd.DataFrame) -> pd.DataFrame:
+        # One row per non-empty partition, in partition order.
+        pdf = pdf.sort_values("_pid")
+        out = []
+        present, prev_key, prev_vals, run = False, None, [None] * len(carry), 0
+        for r in pdf.to_dict("records"):
+            carried = run if present and _same(r["first_key"], prev_key) else 0
+            out.append({"_pid": r["_pid"], "_b_present": present, "_b_key": prev_key,
+                        "_b_carry_n": carried,
+                        **{f"_b_{c}": v for c, v in zip(carry, prev_vals)}})
+            whole = _same(r["first_key"], r["last_key"]) and r["n_last"] == r["n_rows"]
+            run = carried + r["n_rows"] if whole and carried else r["n_last"]
+            present, prev_key, prev_vals = True, r["last_key"], [r[c] for c in carry]
+        return pd.DataFrame(out, columns=[f.name for f in boundary_fields])
+
+    summaries = ranked.select(*names, "_pid").mapInPandas(summarize, summary_schema)
+    boundary = summaries.groupBy().applyInPandas(link, T.StructType(boundary_fields))
     rows = (ranked.join(F.broadcast(boundary), "_pid", "left")
                   .sortWithinPartitions(*sort_cols))
-    out_fields = [f for f in df.schema.fields] + [
+    out_fields = list(df.schema.fields) + [
         T.StructField(f"prev_{c}", df.schema[c].dataType, True) for c in carry]
+    if position:
+        out_fields.append(T.StructField(position, T.LongType(), False))
     out_schema = T.StructType(out_fields)
-    names = [f.name for f in df.schema.fields]
 
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # (present, key, carry values) of the row before the current batch;
-        # NULL keys form a group of their own, as in a window.
-        held = None
+        held = None  # (present, key, carry values, rows of key so far)
         for pdf in batches:
             if len(pdf) == 0:
                 continue
             if held is None:
-                first = pdf.iloc[0]
-                held = (bool(first["_b_present"]) if pd.notna(first["_b_present"]) else False,
-                        first["_b_key"], [first[f"_b_{c}"] for c in carry])
+                b = pdf.iloc[0]
+                present = bool(b["_b_present"]) if pd.notna(b["_b_present"]) else False
+                carried = int(b["_b_carry_n"]) if pd.notna(b["_b_carry_n"]) else 0
+                held = (present, b["_b_key"], [b[f"_b_{c}"] for c in carry], carried)
             keys = pdf[key].astype(object)
             prev_key = pd.Series([held[1], *keys.iloc[:-1]], index=pdf.index, dtype=object)
-            present = pd.Series([held[0]] + [True] * (len(pdf) - 1), index=pdf.index)
-            same = present & ((prev_key == keys) | (prev_key.isna() & keys.isna()))
+            flags = pd.Series([held[0]] + [True] * (len(pdf) - 1), index=pdf.index)
+            same = flags & _keys_equal(prev_key, keys)
             out = pdf[names].copy()
             for i, c in enumerate(carry):
                 vals = pdf[c].astype(object)
                 shifted = pd.Series([held[2][i], *vals.iloc[:-1]], index=pdf.index, dtype=object)
                 out[f"prev_{c}"] = shifted.where(same, None)
+            # Rows since the last change of key; the first run continues the
+            # count carried in from earlier batches or partitions.
+            run_id = (~same).cumsum()
+            local = run_id.groupby(run_id).cumcount() + 1
+            first_run = run_id == 0
+            if position:
+                out[position] = (local + first_run * held[3]).astype("int64")
+            tail_n = int(local.iloc[-1]) + (held[3] if bool(first_run.iloc[-1]) else 0)
             last_row = pdf.iloc[-1]
-            held = (True, last_row[key], [last_row[c] for c in carry])
+            held = (True, last_row[key], [last_row[c] for c in carry], tail_n)
             yield out
 
     return rows.mapInPandas(walk, out_schema)
+
+
+def previous_in_sequence(df: DataFrame, key: str, order: Sequence[str],
+                         carry: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """Add `prev_<c>` for each column c of `carry`: its value in the row just
+    before this one among rows with the same `key`, ordered by `order`; NULL
+    for a key's first row (see sequence_context)."""
+    return sequence_context(df, key, order, carry, None, partitions)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from scorelens.operators.joins import assign_grades
 from scorelens.operators.prepare import composite_score, sitting_fails
 from scorelens.operators.ranking import top_k
-from scorelens.operators.sequences import previous_in_sequence
+from scorelens.operators.sequences import previous_in_sequence, sequence_context
 from scorelens.plans.common import sittings
 from scorelens.sources.tables import read_table
 
@@ -135,3 +135,36 @@ SELECT from_grade, to_grade, n_pairs,
        n_pairs / sum(n_pairs) OVER (PARTITION BY from_grade) AS share
 FROM c
 """
+
+
+def repeat_sitter_gain(spark: SparkSession, folder: str) -> DataFrame:
+    """Does sitting again pay off?  For sittings with a previous sitting by
+    the same student and both averages present, the mean change in average
+    score since that previous sitting, by how many sittings came before
+    (1, 2, or 3 and more).  Positions and predecessors come from the
+    skew-safe sequence operator."""
+    df = composite_score(sittings(spark, folder, ["student_id", "sat_at", *SCORES])).select(
+        "sitting_id", "student_id", "sat_at", "average")
+    seq = sequence_context(df, "student_id", ["sat_at", "sitting_id"], ["average"],
+                           position="seq_no")
+    pairs = seq.where(F.col("average").isNotNull() & F.col("prev_average").isNotNull())
+    bucket = (F.when(F.col("seq_no") >= 4, F.lit("3+"))
+               .otherwise((F.col("seq_no") - 1).cast("string")))
+    return pairs.groupBy(bucket.alias("previous_sittings")).agg(
+        F.count("*").alias("n_pairs"),
+        F.avg(F.col("average") - F.col("prev_average")).alias("mean_change"))
+
+
+REPEAT_SITTER_GAIN_SQL = """
+WITH s AS (SELECT DISTINCT sitting_id, student_id, sat_at, math_score, reading_score,
+                  writing_score FROM exam_scores),
+     a AS (SELECT student_id, sat_at, sitting_id,
+                  (math_score::BIGINT + reading_score + writing_score) / 3.0::DOUBLE AS average
+           FROM s),
+     q AS (SELECT average, lag(average) OVER w AS prev_average, row_number() OVER w AS seq_no
+           FROM a WINDOW w AS (PARTITION BY student_id ORDER BY sat_at, sitting_id))
+SELECT CASE WHEN seq_no >= 4 THEN '3+' ELSE (seq_no - 1)::VARCHAR END AS previous_sittings,
+       count(*)::BIGINT AS n_pairs, avg(average - prev_average)::DOUBLE AS mean_change
+FROM q WHERE average IS NOT NULL AND prev_average IS NOT NULL
+GROUP BY 1
+"""

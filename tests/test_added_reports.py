@@ -7,6 +7,7 @@ CASES = [
     (students.grade_transitions, students.GRADE_TRANSITIONS_SQL),
     (rankings.school_trend, rankings.SCHOOL_TREND_SQL),
     (uploads.upload_latency, uploads.UPLOAD_LATENCY_SQL),
+    (students.repeat_sitter_gain, students.REPEAT_SITTER_GAIN_SQL),
 ]
 
 

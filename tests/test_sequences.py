@@ -1,7 +1,7 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from scorelens.operators.sequences import previous_in_sequence
+from scorelens.operators.sequences import previous_in_sequence, sequence_context
 from scorelens.plans import students
 from tests.oracle import assert_same
 
@@ -30,3 +30,18 @@ def test_matches_window_lag_with_a_hot_key(spark):
 def test_student_progress_matches_sql(spark, odd):
     assert assert_same(students.student_progress(spark, odd), odd,
                        students.STUDENT_PROGRESS_SQL) > 0
+
+
+def test_positions_match_row_number_across_partitions(spark):
+    # Made-up sequence: key 7 fills several whole partitions, key 1 a few
+    # rows before it, NULL keys at the front, many small keys after.
+    rows = [(None, i, 0.0) for i in range(5)] + [(1, i, 1.0) for i in range(30)]
+    rows += [(7, i, float(i)) for i in range(600)]
+    rows += [(k, i, 2.0) for k in range(8, 90) for i in range(4)]
+    df = spark.createDataFrame(rows, "k long, t long, v double").repartition(3)
+    for parts in (4, 8, 16):
+        got = sequence_context(df, "k", ["t"], ["v"], position="pos", partitions=parts)
+        w = Window.partitionBy("k").orderBy("t")
+        want = df.select("*", F.lag("v").over(w).alias("prev_v"),
+                         F.row_number().over(w).cast("long").alias("pos"))
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

@@ -27,7 +27,7 @@ def assign_grades(df: DataFrame, bands: DataFrame, subjects: Sequence[str] = SUB
         scheme = F.lit("default")
     scheme_col = F.col(scheme) if isinstance(scheme, str) else scheme
     out = df.withColumn("_scheme", scheme_col)
-    b = broadcast_if_small(bands.select("scheme", "grade", "lo", "hi"))
+    b = broadcast_if_small(bands.select("scheme", "grade", "lo", "hi"), materialize=False)
     for s in subjects:
         sb = b.select(F.col("scheme").alias("_b_scheme"), F.col("grade").alias(f"{s}_grade"),
                       F.col("lo").alias("_b_lo"), F.col("hi").alias("_b_hi"))
@@ -39,11 +39,12 @@ def assign_grades(df: DataFrame, bands: DataFrame, subjects: Sequence[str] = SUB
 
 
 def attach_lookup(df: DataFrame, lookup: DataFrame, on: Sequence[str] | str,
-                  how: str = "left") -> DataFrame:
+                  how: str = "left", materialize: bool = False) -> DataFrame:
     """Equi-join a lookup that is unique on `on`.  Small lookups are
     broadcast after a size check; larger ones fall back to a shuffle join
-    (where adaptive execution splits a skewed key)."""
-    return df.join(broadcast_if_small(lookup), on, how)
+    (where adaptive execution splits a skewed key).  Pass `materialize` for
+    a lookup derived by an expensive plan, so it is computed once."""
+    return df.join(broadcast_if_small(lookup, materialize=materialize), on, how)
 
 
 def compare_to_group(df: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:

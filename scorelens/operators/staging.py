@@ -13,15 +13,20 @@ from scorelens.session import work_dir
 BROADCAST_MAX_ROWS = 1_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                       materialize: bool = True) -> DataFrame:
     """Return `df` ready to join: broadcast when it has at most `max_rows`
     rows, else left for a shuffle (sort-merge) join.
 
-    The table is first checkpointed to the shared checkpoint folder, which
-    both measures it exactly and cuts its lineage, so the count and the later
-    join do not recompute it; the checkpoint survives executor loss."""
-    work_dir(df.sparkSession)
-    staged = df.checkpoint(eager=True)
+    A derived table (`materialize`) is first checkpointed to the shared
+    checkpoint folder, which both measures it exactly and cuts its lineage,
+    so the count and the later join do not recompute it; the checkpoint
+    survives executor loss.  A reference list read from files is simply
+    counted: re-reading it for the join is cheaper than copying it."""
+    staged = df
+    if materialize:
+        work_dir(df.sparkSession)
+        staged = df.checkpoint(eager=True)
     if staged.count() <= max_rows:
         return F.broadcast(staged)
     return staged

@@ -68,6 +68,7 @@ def test_sql_report_matches_duckdb(spark, sf01):
 
 
 def test_sql_parameters_are_bound_not_formatted(spark, sf001):
+    # A made-up parameter value that looks like a format placeholder.
     out = sql_report.sql_report(
         spark, sf001, "SELECT :label AS label, count(*) AS n FROM schools WHERE region <> :label",
         {"label": "{x}"})

@@ -45,10 +45,11 @@ def test_declared_schema_is_enforced(spark, sf001, scratch_dir):
 
 
 def test_csv_binds_by_name(spark, scratch_dir):
+    from pyspark.sql import types as T
+    # A made-up score file whose headers need renaming; line b is unparseable.
     path = os.path.join(scratch_dir, "scores.csv")
     with open(path, "w") as f:
         f.write('"group/label","math score","reading score"\n"a","72","10"\n"b","abc","20"\n')
-    from pyspark.sql import types as T
     schema = T.StructType([T.StructField("label", T.StringType()),
                            T.StructField("math_score", T.StringType()),
                            T.StructField("reading_score", T.StringType())])

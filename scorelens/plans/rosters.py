@@ -174,3 +174,43 @@ SELECT p.program, coalesce(n_before, 0)::BIGINT AS n_before, mean_before,
        coalesce(n_after, 0)::BIGINT AS n_after, mean_after, mean_after - mean_before AS diff
 FROM p LEFT JOIN g USING (program)
 """
+
+
+def roster_status_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per program and enrolment status: distinct enrolled students, how
+    many of them have a complete sitting, and the mean sitting average over
+    those students' complete sittings.
+
+    Sittings are reduced to one row per student (sum and count of averages)
+    before meeting the roster, so the join carries one row per student
+    rather than every sitting, and a student with many sittings weighs
+    nothing extra on the shuffle."""
+    enrolled = (read_table(spark, folder, "program_rosters")
+                .where(F.col("student_id").isNotNull())
+                .select("program", "status", "student_id").distinct())
+    per_student = (composite_score(sittings(spark, folder, ["student_id", *SCORES]))
+                   .where(F.col("average").isNotNull())
+                   .groupBy("student_id").agg(F.sum("average").alias("_sum"),
+                                              F.count("*").alias("_n")))
+    joined = enrolled.join(per_student, "student_id", "left")
+    return joined.groupBy("program", "status").agg(
+        F.count("*").alias("n_students"),
+        F.count("_n").alias("n_with_sitting"),
+        F.try_divide(F.sum("_sum"), F.sum("_n")).alias("mean_average"))
+
+
+ROSTER_STATUS_SUMMARY_SQL = """
+WITH e AS (SELECT DISTINCT program, status, student_id FROM program_rosters
+           WHERE student_id IS NOT NULL),
+     s AS (SELECT DISTINCT sitting_id, student_id, math_score, reading_score, writing_score
+           FROM exam_scores),
+     a AS (SELECT student_id,
+                  (math_score::BIGINT + reading_score + writing_score) / 3.0::DOUBLE AS average
+           FROM s WHERE math_score IS NOT NULL AND reading_score IS NOT NULL
+             AND writing_score IS NOT NULL),
+     p AS (SELECT student_id, sum(average) AS t, count(*) AS n FROM a GROUP BY student_id)
+SELECT e.program, e.status, count(*)::BIGINT AS n_students, count(p.n)::BIGINT AS n_with_sitting,
+       sum(p.t) / sum(p.n) AS mean_average
+FROM e LEFT JOIN p USING (student_id)
+GROUP BY e.program, e.status
+"""

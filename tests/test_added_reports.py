@@ -1,6 +1,6 @@
 import pytest
 
-from scorelens.plans import rankings, students, uploads
+from scorelens.plans import rankings, rosters, students, uploads
 from tests.oracle import assert_same
 
 CASES = [
@@ -8,6 +8,7 @@ CASES = [
     (rankings.school_trend, rankings.SCHOOL_TREND_SQL),
     (uploads.upload_latency, uploads.UPLOAD_LATENCY_SQL),
     (students.repeat_sitter_gain, students.REPEAT_SITTER_GAIN_SQL),
+    (rosters.roster_status_summary, rosters.ROSTER_STATUS_SUMMARY_SQL),
 ]
 
 

@@ -27,7 +27,10 @@ def assign_grades(df: DataFrame, bands: DataFrame, subjects: Sequence[str] = SUB
         scheme = F.lit("default")
     scheme_col = F.col(scheme) if isinstance(scheme, str) else scheme
     out = df.withColumn("_scheme", scheme_col)
-    b = broadcast_if_small(bands.select("scheme", "grade", "lo", "hi"), materialize=False)
+    # A repeated band row would repeat sittings; the list is tiny, so make
+    # it distinct before it is shipped.
+    b = broadcast_if_small(bands.select("scheme", "grade", "lo", "hi").distinct(),
+                           materialize=False)
     for s in subjects:
         sb = b.select(F.col("scheme").alias("_b_scheme"), F.col("grade").alias(f"{s}_grade"),
                       F.col("lo").alias("_b_lo"), F.col("hi").alias("_b_hi"))

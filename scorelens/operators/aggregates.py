@@ -162,20 +162,21 @@ def subtotals(df: DataFrame, keys: Sequence[str], measures: Sequence[Column],
 
 
 def crosstab(df: DataFrame, row: str, column: str, values: Sequence[str],
-             measure: Column | None = None, names: Sequence[str] | None = None
-             ) -> DataFrame:
+             score: str | None = None, names: Sequence[str] | None = None) -> DataFrame:
     """Two-way table: one row per `row` value, one column per listed
-    `column` value.  Without `measure` cells are counts (0 when empty);
-    otherwise the measure (NULL when empty).  Listing the values up front
-    spares Spark the extra pass that discovers them."""
+    `column` value.  Without `score` cells are counts (0 when empty);
+    with it, the mean score (NULL when empty).  With the values listed up
+    front this is a pivot computed as one conditional aggregation: a single
+    shuffle, and no pass to discover the values."""
     names = list(names or values)
-    pivot = df.groupBy(row).pivot(column, list(values))
-    if measure is None:
-        out = pivot.agg(F.count(F.lit(1)))
-        return out.select(row, *[F.coalesce(F.col(f"`{v}`"), F.lit(0)).cast("bigint").alias(n)
-                                 for v, n in zip(values, names)])
-    out = pivot.agg(measure)
-    return out.select(row, *[F.col(f"`{v}`").alias(n) for v, n in zip(values, names)])
+    cells = []
+    for v, n in zip(values, names):
+        hit = F.col(column) == v
+        if score is None:
+            cells.append(F.count(F.when(hit, True)).alias(n))
+        else:
+            cells.append(F.avg(F.when(hit, F.col(score))).alias(n))
+    return df.groupBy(row).agg(*cells)
 
 
 def group_gap(df: DataFrame, attribute: str, a: str, b: str,

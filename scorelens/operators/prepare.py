@@ -91,12 +91,11 @@ def sitting_fails(subjects: Sequence[str] = SUBJECTS,
 def scores_long(df: DataFrame, ids: Sequence[str],
                 subjects: Sequence[str] = SUBJECTS) -> DataFrame:
     """One (subject, score) row per input row and subject; NULL scores keep
-    their row.  Runs as an Expand inside the scan's codegen stage."""
-    return df.unpivot(list(ids), [score_column(s) for s in subjects],
-                      "subject_col", "score").select(
-        *ids,
-        F.regexp_replace("subject_col", "_score$", "").alias("subject"),
-        "score")
+    their row.  The score columns are renamed to their subjects first, so
+    the reshape is a single Expand inside the scan's codegen stage with the
+    subject names as constants."""
+    renamed = df.select(*ids, *[F.col(score_column(s)).alias(s) for s in subjects])
+    return renamed.unpivot(list(ids), list(subjects), "subject", "score")
 
 
 def validate_scores(df: DataFrame, subjects: Sequence[str] = SUBJECTS,

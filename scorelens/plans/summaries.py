@@ -191,8 +191,7 @@ def crosstab_means(spark: SparkSession, folder: str) -> DataFrame:
     """Mean math by lunch type (rows) and test preparation (columns)."""
     df = sittings(spark, folder, ["lunch", "test_prep", "math_score"],
                   clean=["lunch", "test_prep"])
-    return agg.crosstab(df, "lunch", "test_prep", ["completed", "none"],
-                        measure=F.avg("math_score"))
+    return agg.crosstab(df, "lunch", "test_prep", ["completed", "none"], score="math_score")
 
 
 CROSSTAB_MEANS_SQL = f"""

@@ -137,7 +137,7 @@ def test_crosstab_fills_counts_with_zero(edge):
         edge, "student_group", "lunch", ["standard", "reduced"]).collect()}
     assert (out["group C"].standard, out["group C"].reduced) == (1, 0)
     means = {r.lunch: r for r in agg.crosstab(
-        edge, "lunch", "test_prep", ["completed", "none"], F.avg("math_score")).collect()}
+        edge, "lunch", "test_prep", ["completed", "none"], score="math_score").collect()}
     assert means["reduced"].completed is None
 
 

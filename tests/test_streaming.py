@@ -119,3 +119,21 @@ def test_windows_follow_wall_clock_in_any_session_zone(spark, sf001, scratch_dir
             assert r.window_start.minute == 0 and r.window_start.second == 0
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_single_batch_windows_match_a_brute_force_count(spark, sf01, scratch_dir):
+    import datetime
+
+    jobs.late_uploads_stream(spark, sf01, f"{scratch_dir}/w", f"{scratch_dir}/wk",
+                             lateness="1 day").awaitTermination()
+    got = {r.window_start: r.n_lines for r in jobs.late_upload_windows(
+        spark, f"{scratch_dir}/w").collect()}
+    lines = pq.read_table(f"{sf01}/score_uploads.parquet",
+                          columns=["upload_id", "line_no", "received_at"]).to_pandas()
+    lines = lines.drop_duplicates(["upload_id", "line_no"])
+    # One batch: nothing is late yet; windows ending at or before the
+    # watermark (latest arrival minus a day) are final and emitted.
+    watermark = lines.received_at.max() - datetime.timedelta(days=1)
+    start = lines.received_at.dt.floor("h")
+    want = start[start + datetime.timedelta(hours=1) <= watermark].value_counts()
+    assert got and {k.to_pydatetime(): int(v) for k, v in want.items()} == got

@@ -100,10 +100,14 @@ WINDOW_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz, n_lines b
 def late_uploads_stream(spark: SparkSession, folder: str, sink: str, checkpoint: str,
                         lateness: str = "1 day", max_files_per_trigger: int | None = None,
                         once: bool = True) -> StreamingQuery:
-    """Count upload lines per hourly arrival window.  The watermark trails
-    the latest arrival by `lateness`: a line older than that is dropped, a
-    window is emitted once the watermark passes its end, and its state is
-    then freed.  Repeated lines are dropped within the same watermark."""
+    """Count distinct upload lines per hourly arrival window.  The watermark
+    trails the latest arrival seen by `lateness`; a window is emitted once
+    the watermark passes its end, and its state is then freed.  Repeated
+    lines are dropped within the same watermark.  With these two stateful
+    steps Spark drops a line as too late when it is older than the
+    watermark of the previous micro-batch (its rule for chained stateful
+    operators), so a late file is dropped once the stream has moved on by a
+    batch."""
     lines = stream_table(spark, folder, "score_uploads", max_files_per_trigger).select(
         "upload_id", "line_no", _as_instant(F.col("received_at")).alias("received_at"))
     counted = (lines.withWatermark("received_at", lateness)

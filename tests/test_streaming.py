@@ -137,3 +137,42 @@ def test_single_batch_windows_match_a_brute_force_count(spark, sf01, scratch_dir
     start = lines.received_at.dt.floor("h")
     want = start[start + datetime.timedelta(hours=1) <= watermark].value_counts()
     assert got and {k.to_pydatetime(): int(v) for k, v in want.items()} == got
+
+
+def test_lines_behind_the_watermark_are_dropped(spark, scratch_dir):
+    import datetime
+
+    from scorelens.sources.tables import SCHEMAS
+
+    # Made-up upload lines in three files landing one after another; the last
+    # holds four lines stamped nine days before the others (too late) and one
+    # line two days after them.
+    def line(upload, n, ts):
+        return (upload, n, ts, 1000 + n, "1", "SC1", "2024-01-01", None, None, None, None,
+                None, "50", "50", "50", None)
+    t = datetime.datetime
+    files = [
+        [line("a", i, t(2024, 1, 10, 5, 10)) for i in range(3)]
+        + [line("a", 10 + i, t(2024, 1, 10, 6, 30)) for i in range(2)]
+        + [line("a", 0, t(2024, 1, 10, 5, 10))],
+        [line("c", 0, t(2024, 1, 10, 7, 15))],
+        [line("b", i, t(2024, 1, 1, 8, 0)) for i in range(4)]
+        + [line("b", 10, t(2024, 1, 12, 9, 0))],
+    ]
+    folder = f"{scratch_dir}/src"
+    target = f"{folder}/score_uploads.parquet"
+    os.makedirs(target)
+    for i, rows in enumerate(files):
+        part = f"{scratch_dir}/part{i}"
+        spark.createDataFrame(rows, SCHEMAS["score_uploads"]).coalesce(1).write.parquet(part)
+        name = next(f for f in os.listdir(part) if f.endswith(".parquet"))
+        dest = f"{target}/part-{i}.parquet"
+        os.link(f"{part}/{name}", dest)
+        os.utime(dest, (1_700_000_000 + 100 * i, 1_700_000_000 + 100 * i))
+    jobs.late_uploads_stream(spark, folder, f"{scratch_dir}/w", f"{scratch_dir}/wk",
+                             lateness="1 day", max_files_per_trigger=1).awaitTermination()
+    got = {r.window_start: r.n_lines for r in jobs.late_upload_windows(
+        spark, f"{scratch_dir}/w").collect()}
+    # The repeated line of file a counts once; file b's old lines are dropped;
+    # the window of its newest line is not final yet.
+    assert got == {t(2024, 1, 10, 5, 0): 3, t(2024, 1, 10, 6, 0): 2, t(2024, 1, 10, 7, 0): 1}

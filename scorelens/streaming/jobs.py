@@ -11,7 +11,9 @@ from scorelens.functions.scores import PASS_MARK, trim_ascii
 from scorelens.operators import uploads as up
 from scorelens.operators.prepare import scores_long
 from scorelens.sources.sinks import write_new_version
-from scorelens.streaming.common import latest_rows, read_sink, start, stream_table
+from scorelens.streaming.common import (
+    collapse_copies, latest_rows, read_sink, start, stream_table,
+)
 
 SCORES = ["math_score", "reading_score", "writing_score"]
 
@@ -53,8 +55,9 @@ def upload_counts_stream(spark: SparkSession, folder: str, sink: str, checkpoint
     lines = stream_table(spark, folder, "score_uploads", max_files_per_trigger).select(
         F.upper(trim_ascii(F.col("school_code"))).alias("school"),
         _day("received_at").alias("day_start"), "upload_id", "line_no")
-    per_file = (lines.dropDuplicates(["upload_id", "line_no"])
-                     .groupBy("school", "day_start", "upload_id").agg(F.count("*").alias("n")))
+    per_file = (collapse_copies(lines, ["upload_id", "line_no"])
+                .dropDuplicates(["upload_id", "line_no"])
+                .groupBy("school", "day_start", "upload_id").agg(F.count("*").alias("n")))
     return start(per_file, sink, checkpoint, "update", once)
 
 
@@ -79,7 +82,8 @@ def term_pass_rate_stream(spark: SparkSession, folder: str, sink: str, checkpoin
     sitting_id, across batches."""
     rows = stream_table(spark, folder, "exam_scores", max_files_per_trigger).select(
         "sitting_id", "term", *SCORES)
-    long = scores_long(rows.dropDuplicates(["sitting_id"]), ["term"])
+    long = scores_long(collapse_copies(rows, ["sitting_id"]).dropDuplicates(["sitting_id"]),
+                       ["term"])
     counts = long.groupBy("term", "subject").agg(
         F.count("score").alias("n_scored"),
         F.count(F.when(F.col("score") >= PASS_MARK, True)).alias("n_passed"))
@@ -110,7 +114,8 @@ def late_uploads_stream(spark: SparkSession, folder: str, sink: str, checkpoint:
     batch."""
     lines = stream_table(spark, folder, "score_uploads", max_files_per_trigger).select(
         "upload_id", "line_no", _as_instant(F.col("received_at")).alias("received_at"))
-    counted = (lines.withWatermark("received_at", lateness)
+    counted = (collapse_copies(lines, ["upload_id", "line_no"])
+                    .withWatermark("received_at", lateness)
                     .dropDuplicatesWithinWatermark(["upload_id", "line_no"])
                     .groupBy(F.window("received_at", "1 hour").alias("w"))
                     .agg(F.count("*").alias("n_lines"))

@@ -15,6 +15,15 @@ Layout:
   streaming  -- Structured Streaming jobs over uploads and sittings
 """
 
+import sys
+
+from pyspark import cloudpickle as _cloudpickle
+
 from scorelens.session import build_session, work_dir
 
+# The few operators that run Python in Spark tasks (model fits, sequence
+# walks) ship their functions by value, so executors need not have this
+# package installed or on their path.
+_cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["build_session", "work_dir"]

@@ -176,3 +176,16 @@ def test_lines_behind_the_watermark_are_dropped(spark, scratch_dir):
     # The repeated line of file a counts once; file b's old lines are dropped;
     # the window of its newest line is not final yet.
     assert got == {t(2024, 1, 10, 5, 0): 3, t(2024, 1, 10, 6, 0): 2, t(2024, 1, 10, 7, 0): 1}
+
+
+def test_stream_source_is_checked_against_the_declared_schema(spark, sf001, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from scorelens.sources.tables import SchemaMismatch
+
+    bad = f"{scratch_dir}/src/score_uploads.parquet"
+    spark.read.parquet(f"{sf001}/score_uploads.parquet").withColumn(
+        "line_no", F.col("line_no").cast("string")).write.parquet(bad)
+    with pytest.raises(SchemaMismatch):
+        jobs.upload_counts_stream(spark, f"{scratch_dir}/src", f"{scratch_dir}/o",
+                                  f"{scratch_dir}/c")

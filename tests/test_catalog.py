@@ -33,3 +33,9 @@ def test_top_students_options(spark, sf001):
     ties = top_students(df, "math_score", 1, "sitting_id", ascending=True, with_ties=True)
     assert {r.math_score for r in ties.collect()} == {floor}
     assert ties.count() == df.where(F.col("math_score") == floor).count()
+
+
+def test_work_dir_uses_the_configured_folder(spark):
+    from scorelens.session import work_dir
+    folder = work_dir(spark)
+    assert folder and spark.sparkContext.getCheckpointDir()

@@ -357,3 +357,28 @@ SELECT region, district, grouping(region, district)::BIGINT AS grouping_id,
        count(*)::BIGINT AS n_sittings, avg(math_score)::DOUBLE AS mean_math
 FROM j GROUP BY ROLLUP (region, district)
 """
+
+
+def gender_gap_by_term(spark: SparkSession, folder: str) -> DataFrame:
+    """Per term and subject, the mean score of female minus male sittings,
+    with both group sizes.  Descriptive only; one aggregation covers both
+    groups."""
+    df = sittings(spark, folder, ["term", "gender", *SCORES], clean=["gender"])
+    return agg.group_gap(df, "gender", "female", "male", by=["term"]).select(
+        "term", "subject", F.col("n_a").alias("n_female"), F.col("mean_a").alias("mean_female"),
+        F.col("n_b").alias("n_male"), F.col("mean_b").alias("mean_male"), "gap")
+
+
+GENDER_GAP_BY_TERM_SQL = f"""
+WITH s AS (SELECT DISTINCT sitting_id, term, {sql_clean('gender')} AS g,
+                  math_score, reading_score, writing_score FROM exam_scores),
+     l AS ({_sql_long('term, g')}),
+     t AS (SELECT term, subject,
+                  count(CASE WHEN g = 'female' THEN score END)::BIGINT AS n_female,
+                  avg(CASE WHEN g = 'female' THEN score END)::DOUBLE AS mean_female,
+                  count(CASE WHEN g = 'male' THEN score END)::BIGINT AS n_male,
+                  avg(CASE WHEN g = 'male' THEN score END)::DOUBLE AS mean_male
+           FROM l GROUP BY term, subject)
+SELECT term, subject, n_female, mean_female, n_male, mean_male,
+       mean_female - mean_male AS gap FROM t
+"""

@@ -1,6 +1,6 @@
 import pytest
 
-from scorelens.plans import rankings, rosters, students, uploads
+from scorelens.plans import rankings, rosters, students, summaries, uploads
 from tests.oracle import assert_same
 
 CASES = [
@@ -9,6 +9,7 @@ CASES = [
     (uploads.upload_latency, uploads.UPLOAD_LATENCY_SQL),
     (students.repeat_sitter_gain, students.REPEAT_SITTER_GAIN_SQL),
     (rosters.roster_status_summary, rosters.ROSTER_STATUS_SUMMARY_SQL),
+    (summaries.gender_gap_by_term, summaries.GENDER_GAP_BY_TERM_SQL),
 ]
 
 

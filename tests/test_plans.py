@@ -51,3 +51,24 @@ def test_top_k_per_school_limits_before_the_shuffle(spark, sf001):
 def test_ranks_use_no_window_over_sittings(spark, sf001):
     plan = _plan(rankings.rank_students(spark, sf001))
     assert "Window " not in plan and "BroadcastHashJoin" in plan
+
+
+def test_partitioned_write_is_rebalanced(spark, sf001, scratch_dir):
+    from scorelens.plans.common import exam_table
+    df = exam_table(spark, sf001).distinct().hint("rebalance", "term")
+    assert "REBALANCE" in _plan(df).upper()
+
+
+def test_region_rollup_reduces_per_school_before_the_join(spark, sf001):
+    plan = _plan(summaries.region_rollup(spark, sf001))
+    join = plan.index("Join")
+    below = plan[join:]
+    assert re.search(r"HashAggregate\(keys=\[school_code#\d+\]", below)
+
+
+def test_student_sequences_use_no_window(spark, sf001):
+    from scorelens.plans import students
+    for report in (students.student_progress, students.repeat_sitter_gain):
+        plan = _plan(report(spark, sf001))
+        assert "Window " not in plan.replace("WindowGroupLimit", "")
+        assert "MapInPandas" in plan

@@ -168,3 +168,37 @@ SELECT CASE WHEN seq_no >= 4 THEN '3+' ELSE (seq_no - 1)::VARCHAR END AS previou
 FROM q WHERE average IS NOT NULL AND prev_average IS NOT NULL
 GROUP BY 1
 """
+
+
+def school_value_added(spark: SparkSession, folder: str) -> DataFrame:
+    """Per school: the mean change in students' average score from their
+    previous sitting (anywhere) to a sitting at this school, the number of
+    such pairs, and the school's mean change minus the network-wide mean
+    change.  Descriptive only.  Pairs come from the skew-safe sequence
+    operator; the network mean enters as a scalar subquery."""
+    df = composite_score(sittings(spark, folder, ["student_id", "school_code", "sat_at",
+                                                  *SCORES])).select(
+        "sitting_id", "student_id", "school_code", "sat_at", "average")
+    seq = previous_in_sequence(df, "student_id", ["sat_at", "sitting_id"], ["average"])
+    pairs = seq.where(F.col("average").isNotNull() & F.col("prev_average").isNotNull()).select(
+        "school_code", (F.col("average") - F.col("prev_average")).alias("change"))
+    network = pairs.select(F.avg("change")).scalar()
+    per_school = pairs.groupBy("school_code").agg(F.count("*").alias("n_pairs"),
+                                                  F.avg("change").alias("mean_change"))
+    return per_school.withColumn("vs_network", F.col("mean_change") - network)
+
+
+SCHOOL_VALUE_ADDED_SQL = """
+WITH s AS (SELECT DISTINCT sitting_id, student_id, school_code, sat_at, math_score,
+                  reading_score, writing_score FROM exam_scores),
+     a AS (SELECT *, (math_score::BIGINT + reading_score + writing_score) / 3.0::DOUBLE AS average
+           FROM s),
+     q AS (SELECT school_code, average,
+                  lag(average) OVER (PARTITION BY student_id ORDER BY sat_at, sitting_id) AS prev
+           FROM a),
+     p AS (SELECT school_code, average - prev AS change FROM q
+           WHERE average IS NOT NULL AND prev IS NOT NULL)
+SELECT school_code, count(*)::BIGINT AS n_pairs, avg(change)::DOUBLE AS mean_change,
+       avg(change) - (SELECT avg(change) FROM p) AS vs_network
+FROM p GROUP BY school_code
+"""

@@ -10,6 +10,7 @@ CASES = [
     (students.repeat_sitter_gain, students.REPEAT_SITTER_GAIN_SQL),
     (rosters.roster_status_summary, rosters.ROSTER_STATUS_SUMMARY_SQL),
     (summaries.gender_gap_by_term, summaries.GENDER_GAP_BY_TERM_SQL),
+    (students.school_value_added, students.SCHOOL_VALUE_ADDED_SQL),
 ]
 
 

@@ -382,3 +382,52 @@ WITH s AS (SELECT DISTINCT sitting_id, term, {sql_clean('gender')} AS g,
 SELECT term, subject, n_female, mean_female, n_male, mean_male,
        mean_female - mean_male AS gap FROM t
 """
+
+
+def prep_effect_stratified(spark: SparkSession, folder: str) -> DataFrame:
+    """The test-preparation gap in mean score compared within like groups:
+    per subject, over strata of school, term, lunch and parental education
+    that hold scores of both completers and non-completers, the mean of the
+    per-stratum gaps weighted by the stratum's scored sittings.  Next to it
+    the raw gap, so the effect of mixing unlike groups shows.  Descriptive
+    only.  Two aggregations: per stratum (map-side partial), then over the
+    strata."""
+    strata = ["school_code", "term", "lunch", "parent_education"]
+    df = sittings(spark, folder, [*strata, "test_prep", *SCORES],
+                  clean=["lunch", "parent_education", "test_prep"])
+    per = agg.group_gap(df, "test_prep", "completed", "none", by=strata)
+    both = per.where((F.col("n_a") > 0) & (F.col("n_b") > 0))
+    w = (F.col("n_a") + F.col("n_b")).cast("double")
+    weighted = both.groupBy("subject").agg(
+        F.count("*").alias("n_strata"),
+        F.sum(w).cast("bigint").alias("n_scored"),
+        (F.sum(F.col("gap") * w) / F.sum(w)).alias("stratified_gap"))
+    raw = agg.group_gap(df, "test_prep", "completed", "none").select(
+        "subject", F.col("gap").alias("raw_gap"))
+    return weighted.join(raw, "subject", "right").select(
+        "subject", F.coalesce("n_strata", F.lit(0)).alias("n_strata"),
+        F.coalesce("n_scored", F.lit(0)).alias("n_scored"), "stratified_gap", "raw_gap")
+
+
+PREP_EFFECT_STRATIFIED_SQL = f"""
+WITH s AS (SELECT DISTINCT sitting_id, school_code, term, {sql_clean('lunch')} AS lunch,
+                  {sql_clean('parent_education')} AS parent_education,
+                  {sql_clean('test_prep')} AS t, math_score, reading_score, writing_score
+           FROM exam_scores),
+     l AS ({_sql_long('school_code, term, lunch, parent_education, t')}),
+     g AS (SELECT school_code, term, lunch, parent_education, subject,
+                  count(CASE WHEN t = 'completed' THEN score END) AS n_a,
+                  avg(CASE WHEN t = 'completed' THEN score END) AS mean_a,
+                  count(CASE WHEN t = 'none' THEN score END) AS n_b,
+                  avg(CASE WHEN t = 'none' THEN score END) AS mean_b
+           FROM l GROUP BY ALL),
+     w AS (SELECT subject, count(*)::BIGINT AS n_strata, sum(n_a + n_b)::BIGINT AS n_scored,
+                  sum((mean_a - mean_b) * (n_a + n_b)) / sum(n_a + n_b) AS stratified_gap
+           FROM g WHERE n_a > 0 AND n_b > 0 GROUP BY subject),
+     r AS (SELECT subject, avg(CASE WHEN t = 'completed' THEN score END)
+                           - avg(CASE WHEN t = 'none' THEN score END) AS raw_gap
+           FROM l GROUP BY subject)
+SELECT r.subject, coalesce(w.n_strata, 0)::BIGINT AS n_strata,
+       coalesce(w.n_scored, 0)::BIGINT AS n_scored, w.stratified_gap, r.raw_gap
+FROM r LEFT JOIN w USING (subject)
+"""

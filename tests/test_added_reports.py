@@ -11,6 +11,7 @@ CASES = [
     (rosters.roster_status_summary, rosters.ROSTER_STATUS_SUMMARY_SQL),
     (summaries.gender_gap_by_term, summaries.GENDER_GAP_BY_TERM_SQL),
     (students.school_value_added, students.SCHOOL_VALUE_ADDED_SQL),
+    (summaries.prep_effect_stratified, summaries.PREP_EFFECT_STRATIFIED_SQL),
 ]
 
 

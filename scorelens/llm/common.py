@@ -8,6 +8,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from scorelens.session import work_dir
 
@@ -46,6 +47,11 @@ def ascii_lower(text: Column | str) -> Column:
     return F.translate(text, UPPER, UPPER.lower())
 
 
+def with_fields(schema: T.StructType, ddl: str) -> T.StructType:
+    """`schema` with the fields of `ddl` after its own."""
+    return T.StructType([*schema.fields, *T.StructType.fromDDL(ddl).fields])
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
                 max_chars: int = SLICE_CHARS) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that each slice holds about `max_chars` bytes of

@@ -2,13 +2,97 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorelens.llm import decontamination, mixing, near_duplicates
+from scorelens.llm import (
+    decontamination, languages, licenses, mixing, near_duplicates, personal_data, search, substrings,
+    toxicity, url_filter,
+)
 from scorelens.sources.tables import read_table
 
 
+# Rules for hosts and paths; the longest that fits a URL decides.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+# Parts of host names that mark a host as unwanted.
+UNWANTED_HOST_TERMS = ("ads", "adult", "bets", "casino", "pills", "spam")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors with the highest inner product for every fiftieth
+    embedding, on components in whole 256ths."""
+    rows = read_table(spark, folder, "embeddings")
+    rows = rows.select("vec_id", search.quantized("embedding").alias("vector"))
+    return search.top_k(rows, F.col("vec_id") % 50 == 0, k=5)
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed: by the rules, and otherwise by
+    whether its host carries an unwanted term."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    return url_filter.judge_urls(pages, URL_RULES, url_filter.hosts_with_terms(pages, UNWANTED_HOST_TERMS))
+
+
+def remove_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document once every byte inside a repeated string
+    of 100 bytes is gone."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    left = substrings.remove_repeats(docs, length=100)
+    return left.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"),
+                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def _held_out(folds: int, fold: int) -> Column:
+    """Whether a document is set aside from training."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, learned from the labels of four
+    fifths of the documents."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
+    model = toxicity.fit_on_sample(docs.join(labels, "doc_id").where(~_held_out(5, 0)))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", _held_out(5, 0).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main language of each document, learned from three quarters of the
+    documents."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    model = languages.fit_on_sample(docs.where(~_held_out(4, 2)))
+    return languages.label_languages(docs, model).select(
+        "doc_id", _held_out(4, 2).alias("held_out"), "lang_pred", "score")
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence notices in each document: their names, and where they stand."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return licenses.scan_licenses(docs).select(
+        "doc_id", F.size("notices").cast("long").alias("n_notices"),
+        F.array_join(F.array_sort(F.array_distinct("notices.license")), ",").alias("licenses"), "notices")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in each document: counts and places of what the patterns
+    find, and all spans with those that the tagger adds."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(docs, personal_data.fit_on_sample(docs))
+    kinds = F.array(*map(F.lit, personal_data.KINDS))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", F.get(kinds, s.kind), s.start.cast("string"), s.end.cast("string"))), ",")
+
+    counts = [F.size(F.filter("base", lambda s: s.kind == k)).cast("long").alias(f"n_{name}")
+              for k, name in enumerate(personal_data.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
+                        listed(F.array_sort(F.concat("base", "added"))).alias("spans"))
+
+
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of the corpus's own size takes,
     with sources weighted 1, 2, 3 in turn and at most three repetitions."""

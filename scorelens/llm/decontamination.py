@@ -116,7 +116,7 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = WINDOW, s
         windows.select(F.explode("terms").alias("term")).distinct(), "vocabulary"))
     frequencies = write_table(word_frequencies(docs, vocabulary), "frequencies")
     chosen = write_table(rarest_terms(windows, frequencies), "rarest")
-    ends = docs.sparkSession.createDataFrame([(END,)], "term string")
+    ends = docs.sparkSession.range(1).select(F.lit(END).alias("term"))
     terms = write_table(chosen.select("term").distinct().union(ends), "terms")
     index = build_index(docs, small_table(terms), window - 1 + slop, id_col)
 

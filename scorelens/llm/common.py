@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import pickle
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -52,6 +53,16 @@ def with_fields(schema: T.StructType, ddl: str) -> T.StructType:
     return T.StructType([*schema.fields, *T.StructType.fromDDL(ddl).fields])
 
 
+def fit_in_task(sample: DataFrame, fit: Callable[[pa.Table], dict]) -> dict:
+    """Run `fit` on the rows of a bounded sample in one task, so that training
+    takes neither memory nor time of the driver, and return its result."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if rows := list(batches):
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(fit(pa.Table.from_batches(rows)))])], ["model"])
+    found = sample.coalesce(1).mapInArrow(run, "model binary").first()
+    return pickle.loads(found[0]) if found else fit(sample.limit(0).toArrow())
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
                 max_chars: int = SLICE_CHARS) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that each slice holds about `max_chars` bytes of

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorelens.llm.common import text_slices, with_fields
+from scorelens.llm.common import fit_in_task, text_slices, with_fields
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -243,9 +243,12 @@ def fit_on_sample(docs: DataFrame, max_rows: int = MAX_TRAINING, id_col: str = "
     """Train on the pattern spans of `docs`: on the `max_rows` texts with an
     `@` or a run of digits that come first by a hash of their ids."""
     rows = (docs.where(F.col("text").rlike("@|[0-9][0-9]")).select(id_col, "text")
-            .orderBy(F.xxhash64(id_col), id_col, "text").limit(max_rows).toArrow())
-    texts = rows["text"].to_pylist()
-    return fit(texts, [pattern_spans(t) for t in texts])
+            .orderBy(F.xxhash64(id_col), id_col, "text").limit(max_rows))
+
+    def train(table: pa.Table) -> dict:
+        texts = table["text"].to_pylist()
+        return vars(fit(texts, [pattern_spans(t) for t in texts]))
+    return Tagger(**fit_in_task(rows, train))
 
 
 def added_spans(base: list[tuple[int, int, int]], tagged: list[tuple[int, int, int]], text: str,

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorelens.llm.common import text_slices, with_fields
+from scorelens.llm.common import fit_in_task, text_slices, with_fields
 from scorelens.llm.subwords import grams, split_words
 
 # Words of a passage.  Short ones keep a bad word from drowning.
@@ -54,7 +54,7 @@ class Bags:
         first = np.cumsum(pieces) - pieces
         starts = words.bounds[:-1][text] + (np.arange(len(text)) - first[text]) * PASSAGE
         word, gram = grams(words, GRAMS, BUCKETS) if len(words.of) else (np.zeros(0, int),) * 2
-        return Bags(word, gram, words.of, starts, np.append(first, len(text)))
+        return Bags(word.astype(np.int32), gram.astype(np.int32), words.of, starts, np.append(first, len(text)))
 
     def means(self, value: np.ndarray) -> np.ndarray:
         """Each passage's mean of its words' means of their n-grams' values."""
@@ -158,8 +158,9 @@ def fit_on_sample(labelled: DataFrame, max_rows: int = MAX_TRAINING, id_col: str
     """Train on `labelled` (`id_col`, text, toxic), or on the `max_rows` rows
     that come first by a hash of their ids.  Null texts and labels are skipped."""
     rows = (labelled.where("text is not null and toxic in (0, 1)")
-            .select(id_col, "text", "toxic").orderBy(F.xxhash64(id_col), id_col, "text").limit(max_rows).toArrow())
-    return fit(rows["text"].combine_chunks(), rows["toxic"].to_numpy())
+            .select(id_col, "text", "toxic").orderBy(F.xxhash64(id_col), id_col, "text").limit(max_rows))
+    return ToxicityModel(**fit_in_task(rows, lambda t: vars(fit(
+        pa.array(t["text"].to_pylist(), pa.string()), t["toxic"].to_numpy()))))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:

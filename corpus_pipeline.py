@@ -19,7 +19,7 @@ from scorelens.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are more likely toxic than not."""
     labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.fit_on_sample(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.fit_on_sample(docs, labels)
     return toxicity.score_toxicity(docs, model).where("score < 0.5").select(*docs.columns)
 
 

@@ -53,6 +53,14 @@ def with_fields(schema: T.StructType, ddl: str) -> T.StructType:
     return T.StructType([*schema.fields, *T.StructType.fromDDL(ddl).fields])
 
 
+def hashed_sample(rows: DataFrame, max_rows: int, id_col: str) -> DataFrame:
+    """The rows whose ids come first by hash, `max_rows` ids at most.  Only ids
+    are sorted; the rows themselves stay where they are until chosen."""
+    chosen = (rows.select(F.col(id_col).alias("chosen")).distinct()
+              .orderBy(F.xxhash64("chosen"), "chosen").limit(max_rows))
+    return rows.join(F.broadcast(chosen), F.col(id_col) == F.col("chosen")).drop("chosen")
+
+
 def fit_in_task(sample: DataFrame, fit: Callable[[pa.Table], dict]) -> dict:
     """Run `fit` on the rows of a bounded sample in one task, so that training
     takes neither memory nor time of the driver, and return its result."""

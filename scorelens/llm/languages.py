@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorelens.llm.common import fit_in_task, text_slices, with_fields
+from scorelens.llm.common import fit_in_task, hashed_sample, text_slices, with_fields
 from scorelens.llm.subwords import Words, grams, split_words
 from scorelens.llm.text_arrays import mix
 
@@ -169,7 +169,8 @@ def fit_on_sample(labelled: DataFrame, max_rows: int = MAX_TRAINING, id_col: str
     """Train on `labelled` (`id_col`, text, lang), or on the `max_rows` rows
     that come first by a hash of their ids.  Null texts and languages are
     skipped."""
-    rows = (labelled.where("text is not null and lang is not null").select(id_col, "text", "lang")
+    known = labelled.where("text is not null and lang is not null").select(id_col, "text", "lang")
+    rows = (hashed_sample(known, max_rows, id_col)
             .orderBy(F.xxhash64(id_col), id_col, "text").limit(max_rows))
     return LanguageModel(**fit_in_task(rows, lambda t: vars(fit(
         pa.array(t["text"].to_pylist(), pa.string()), t["lang"].to_pylist()))))

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorelens.llm.common import fit_in_task, text_slices, with_fields
+from scorelens.llm.common import fit_in_task, hashed_sample, text_slices, with_fields
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -242,7 +242,8 @@ def fit(texts: list[str], spans: list[list[tuple[int, int, int]]], rounds: int =
 def fit_on_sample(docs: DataFrame, max_rows: int = MAX_TRAINING, id_col: str = "doc_id") -> Tagger:
     """Train on the pattern spans of `docs`: on the `max_rows` texts with an
     `@` or a run of digits that come first by a hash of their ids."""
-    rows = (docs.where(F.col("text").rlike("@|[0-9][0-9]")).select(id_col, "text")
+    known = docs.where(F.col("text").rlike("@|[0-9][0-9]")).select(id_col, "text")
+    rows = (hashed_sample(known, max_rows, id_col)
             .orderBy(F.xxhash64(id_col), id_col, "text").limit(max_rows))
 
     def train(table: pa.Table) -> dict:

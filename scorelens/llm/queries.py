@@ -53,7 +53,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     fifths of the documents."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
-    model = toxicity.fit_on_sample(docs.join(labels, "doc_id").where(~_held_out(5, 0)))
+    model = toxicity.fit_on_sample(docs, labels.where(~_held_out(5, 0)))
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", _held_out(5, 0).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorelens.llm.common import fit_in_task, text_slices, with_fields
+from scorelens.llm.common import fit_in_task, hashed_sample, text_slices, with_fields
 from scorelens.llm.subwords import grams, split_words
 
 # Words of a passage.  Short ones keep a bad word from drowning.
@@ -154,11 +154,14 @@ def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 100, seed: int = 0) ->
     return ToxicityModel(value.astype(np.float32), float(bias[0]), tuple(scale), min(share, 0.49))
 
 
-def fit_on_sample(labelled: DataFrame, max_rows: int = MAX_TRAINING, id_col: str = "doc_id") -> ToxicityModel:
-    """Train on `labelled` (`id_col`, text, toxic), or on the `max_rows` rows
-    that come first by a hash of their ids.  Null texts and labels are skipped."""
-    rows = (labelled.where("text is not null and toxic in (0, 1)")
-            .select(id_col, "text", "toxic").orderBy(F.xxhash64(id_col), id_col, "text").limit(max_rows))
+def fit_on_sample(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING,
+                  id_col: str = "doc_id") -> ToxicityModel:
+    """Train on the texts of `docs` (`id_col`, text) that `labels` (`id_col`,
+    toxic) marks, or on those of the `max_rows` labels that come first by a
+    hash of their ids.  Null texts and labels are skipped."""
+    known = hashed_sample(labels.where("toxic in (0, 1)").select(id_col, "toxic"), max_rows, id_col)
+    rows = (docs.where("text is not null").select(id_col, "text").join(F.broadcast(known), id_col)
+            .orderBy(F.xxhash64(id_col), id_col, "text").limit(max_rows))
     return ToxicityModel(**fit_in_task(rows, lambda t: vars(fit(
         pa.array(t["text"].to_pylist(), pa.string()), t["toxic"].to_numpy()))))
 

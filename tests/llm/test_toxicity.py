@@ -35,7 +35,7 @@ def test_held_out_and_misspelt_texts(prose):
 def test_odd_rows_and_single_labels(documents, odd_texts):
     docs = documents(odd_texts).selectExpr("doc_id", "text", "cast(doc_id % 2 as int) as toxic", "id", "label")
     for rows in (docs, docs.where("toxic = 0"), docs.limit(0)):
-        model = toxicity.fit_on_sample(rows)
+        model = toxicity.fit_on_sample(rows, rows.select("doc_id", "toxic"))
         scored = toxicity.score_toxicity(docs, model).collect()
         assert len(scored) == len(odd_texts) and all(0 <= r.score <= 1 for r in scored)
         assert all(r.score < 0.5 for r in scored if not (r.text or "").strip())

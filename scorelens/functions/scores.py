@@ -37,7 +37,7 @@ def parse_score(text: str | Column) -> tuple[Column, Column]:
     """
     t = trim_ascii(F.col(text) if isinstance(text, str) else text)
     missing = t.isNull() | (t == "")
-    whole = t.rlike(r"^[+-]?[0-9]+$")
+    whole = t.rlike(r"^[+-]?[0-9]+\z")
     in_range = F.coalesce(t.try_cast("decimal(38,0)").between(SCORE_MIN, SCORE_MAX),
                           F.lit(False))
     issue = (F.when(missing, F.lit("missing"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -20,10 +21,11 @@ def approx_quantiles(df: DataFrame, score: str, probs: Sequence[float],
 
 
 def approx_distinct(col: str, max_error: float = 0.05) -> Column:
-    """HyperLogLog++ distinct count.  Its relative standard deviation is set
-    to a fifth of `max_error`, so an estimate outside the bound is a
-    five-sigma event."""
-    return F.approx_count_distinct(col, rsd=max(0.002, max_error / 5))
+    """Distinct count by a HyperLogLog sketch that counts small sets exactly.
+    Its size is chosen for a relative standard deviation below a fifth of
+    `max_error`, so an estimate outside the bound is a five-sigma event."""
+    size = min(21, max(4, math.ceil(2 * math.log2(5 / max_error))))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, size))
 
 
 def bernoulli_sample(df: DataFrame, key: str, fraction: float, seed: int) -> DataFrame:

@@ -50,6 +50,12 @@ def attach_lookup(df: DataFrame, lookup: DataFrame, on: Sequence[str] | str,
     return df.join(broadcast_if_small(lookup, materialize=materialize), on, how)
 
 
+def deviation(score: str) -> F.Column:
+    """Sample standard deviation, NULL for equal scores.  Merging the partial
+    sums of equal scores can leave a tiny deviation that isn't there."""
+    return F.when(F.min(score) < F.max(score), F.stddev_samp(score))
+
+
 def compare_to_group(df: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
     """Add group_mean, delta and z_score of `score` against the mean and
     sample deviation of the row's group (NULL keys form a group).
@@ -58,7 +64,7 @@ def compare_to_group(df: DataFrame, score: str, by: Sequence[str] = ()) -> DataF
     group costs one row per task) joined back null-safely; no window spans a
     group's raw rows."""
     stats = df.groupBy(*by).agg(F.avg(score).alias("group_mean"),
-                                F.stddev_samp(score).alias("_sd"))
+                                deviation(score).alias("_sd"))
     if by:
         s = broadcast_if_small(stats.select(*[F.col(k).alias(f"_g_{k}") for k in by],
                                             "group_mean", "_sd"))

@@ -116,7 +116,8 @@ def school_league_table(spark: SparkSession, folder: str) -> DataFrame:
     df = composite_score(df).withColumn("passed_all", pass_flags(pass_mark=PASS_MARK)["passed_all"])
     per_school = df.groupBy("school_code").agg(
         F.count("*").alias("n_sittings"),
-        F.avg("average").alias("mean_average"),
+        # From whole totals, so that equal means are equal numbers.
+        F.try_divide(F.sum("total").cast("double"), 3.0 * F.count("total")).alias("mean_average"),
         F.try_divide(F.count(F.when(F.col("passed_all"), True)).cast("double"),
                      F.count("passed_all")).alias("pass_rate"))
     schools = read_table(spark, folder, "schools").select("school_code", "school_name", "region")
@@ -130,10 +131,10 @@ def school_league_table(spark: SparkSession, folder: str) -> DataFrame:
 SCHOOL_LEAGUE_TABLE_SQL = """
 WITH s AS (SELECT DISTINCT sitting_id, school_code, math_score, reading_score, writing_score
            FROM exam_scores),
-     a AS (SELECT school_code, (math_score::BIGINT + reading_score + writing_score) / 3.0 AS average,
+     a AS (SELECT school_code, math_score::BIGINT + reading_score + writing_score AS total,
                   (math_score >= 60) AND (reading_score >= 60) AND (writing_score >= 60) AS passed_all
            FROM s),
-     g AS (SELECT school_code, count(*)::BIGINT AS n_sittings, avg(average)::DOUBLE AS mean_average,
+     g AS (SELECT school_code, count(*)::BIGINT AS n_sittings, (sum(total) / (3.0 * nullif(count(total), 0)))::DOUBLE AS mean_average,
                   count(CASE WHEN passed_all THEN 1 END) / nullif(count(passed_all), 0)::DOUBLE
                     AS pass_rate
            FROM a GROUP BY school_code),

@@ -128,8 +128,8 @@ FROM s WHERE floor((epoch_us(loaded_at) - epoch_us(sat_at)) / 86400000000) > 30
 
 def duplicate_sittings(spark: SparkSession, folder: str) -> DataFrame:
     """Sittings stored more than once, with their number of copies."""
-    df = exam_table(spark, folder).groupBy("sitting_id").agg(
-        F.max("school_code").alias("school_code"), F.count("*").alias("n_copies"))
+    df = exam_table(spark, folder).groupBy("sitting_id", "school_code").agg(
+        F.count("*").alias("n_copies"))
     return df.where(F.col("n_copies") >= 2)
 
 
@@ -148,7 +148,7 @@ def standardized_scores(spark: SparkSession, folder: str) -> DataFrame:
     df = sittings(spark, folder, ["term", *SCORES])
     stats = df.groupBy("term").agg(
         *[F.avg(f"{s}_score").alias(f"_m_{s}") for s in SUBJECTS],
-        *[F.stddev_samp(f"{s}_score").alias(f"_d_{s}") for s in SUBJECTS])
+        *[joins.deviation(f"{s}_score").alias(f"_d_{s}") for s in SUBJECTS])
     stats = broadcast_if_small(stats.withColumnRenamed("term", "_term"))
     out = df.join(stats, df["term"].eqNullSafe(stats["_term"]), "left")
     z = {f"{s}_z": F.when(F.col(f"_d_{s}") != 0,

@@ -13,7 +13,7 @@ from scorelens.operators.prepare import one_per_sitting, validate_scores as _val
 from scorelens.plans.common import exam_table
 from scorelens.session import work_dir
 from scorelens.sources.sinks import current_version, write_new_version, write_partitioned
-from scorelens.sources.tables import SCHEMAS, check_schema, read_table
+from scorelens.sources.tables import SCHEMAS, check_schema, read_table, table_path
 
 SCORES = ["math_score", "reading_score", "writing_score"]
 
@@ -70,10 +70,17 @@ FROM l
 """
 
 
+def _parsed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return up.parse_lines(up.distinct_lines(_uploads(spark, folder)))
+
+
 def ingest_score_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """Raw upload lines as a typed, validated table of score reports: one
-    row per distinct line, each problem named in `issues`."""
-    return up.parse_lines(up.distinct_lines(_uploads(spark, folder)))
+    row per distinct line, each problem named in `issues`.  Writes the typed
+    table, and one of the lines without a sitting_id, to a new folder of the
+    shared working folder and returns the typed table as written."""
+    root = f"{work_dir(spark)}/ingested-{uuid.uuid4().hex}"
+    return ingest_uploads(spark, table_path(folder, "score_uploads"), f"{root}/typed", f"{root}/rejected")
 
 
 def _sql_clean(c: str) -> str:
@@ -122,9 +129,12 @@ def ingest_uploads(spark: SparkSession, source: str, typed_path: str,
 
 def upsert_score_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """The stored exam scores with the latest uploaded version of each
-    sitting merged in: corrected sittings updated, new ones inserted."""
+    sitting merged in: corrected sittings updated, new ones inserted.  The
+    merged table is committed as the current version of a table in the shared
+    working folder and returned as written."""
     stored = one_per_sitting(exam_table(spark, folder))
-    return up.merge_uploads(stored, ingest_score_uploads(spark, folder))
+    merged = up.merge_uploads(stored, _parsed_lines(spark, folder))
+    return spark.read.parquet(write_new_version(merged, f"{work_dir(spark)}/merged-{uuid.uuid4().hex}"))
 
 
 def upsert_into_table(spark: SparkSession, table_root: str, uploads: DataFrame) -> str:
@@ -144,7 +154,7 @@ def upsert_into_table(spark: SparkSession, table_root: str, uploads: DataFrame)
 def upload_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per uploaded file: lines, clean lines, score problems of each kind and
     lines without a sitting."""
-    parsed = ingest_score_uploads(spark, folder)
+    parsed = _parsed_lines(spark, folder)
     return parsed.groupBy("upload_id").agg(
         F.max("received_at").alias("received_at"),
         F.count("*").alias("n_lines"),

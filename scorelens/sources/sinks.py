@@ -44,6 +44,13 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(conf), jpath, jvm
 
 
+def has_data_files(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is a folder in which a writer has left Parquet files."""
+    fs, jpath, _ = _hadoop_fs(spark, path)
+    return fs.exists(jpath) and any(
+        s.getPath().getName().endswith(".parquet") for s in fs.listStatus(jpath))
+
+
 def _versions(spark: SparkSession, root: str,
               committed: bool = True) -> list[int]:
     fs, jroot, jvm = _hadoop_fs(spark, root)

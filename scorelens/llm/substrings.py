@@ -12,8 +12,10 @@ fewer segments than bytes: the stretches whose strings share an anchor.
 
 1. Segments whose anchor occurs once in the corpus can't repeat.
 2. Of equal segments, all but the first go entirely.
-3. Only first segments that share an anchor with different ones, which is where
-   repeats begin, end or were edited, are compared string by string.
+3. First segments that share an anchor with different ones, which is where
+   repeats begin, end or were edited, are cut out and go through the same steps
+   with longer anchors.  The last anchors are whole strings, which settles the
+   rest exactly.
 
 All comparisons are sums and minima by key, which tasks combine before the
 shuffle, so a passage that a third of all documents hold is no hot spot.
@@ -29,7 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorelens.llm.common import small_table, text_slices, write_table
-from scorelens.llm.text_arrays import StretchHasher, joined_bytes
+from scorelens.llm.text_arrays import StretchHasher, gather, joined_bytes
 
 LENGTH = 100
 _SLICE = 1 << 20
@@ -44,13 +46,13 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - (width - done)], values[width - done:]) if width > done else values
 
 
-def segments(texts: pa.Array, length: int) -> tuple[np.ndarray, ...]:
-    """Text, start, size, anchor hash and content hash of every segment."""
+def segments(texts: pa.Array, length: int, piece: int) -> tuple[np.ndarray, ...]:
+    """Text, start, size, anchor hash and content hash of every segment, for
+    anchors of `piece` bytes."""
     data, ends = joined_bytes(texts)
     none = (np.zeros(0, np.int64),) * 5
     if len(data) < length:
         return none
-    piece = max(2, length // 3)
     hasher = StretchHasher(data)
     places = np.arange(len(data) - piece + 1)
     hashes = hasher(places, places + piece)
@@ -67,43 +69,53 @@ def segments(texts: pa.Array, length: int) -> tuple[np.ndarray, ...]:
     first = at[fresh]
     stop = at[np.append(np.flatnonzero(fresh)[1:], len(at)) - 1] + length
     text = np.searchsorted(ends, first, side="right") - 1
-    return (text, first - ends[text], stop - first, hashes[anchors[first]].view(np.int64),
-            hasher(first, stop).view(np.int64))
+    # Halves are hashed apart, so that where a string is its own anchor, both
+    # hashes together still tell strings apart that one would confuse.
+    middle = (first + stop) // 2
+    content = hasher(first, middle) * np.uint64(3) + hasher(middle, stop)
+    return text, first - ends[text], stop - first, hashes[anchors[first]].view(np.int64), content.view(np.int64)
 
 
-def _segments(length: int):
+def _segments(length: int, piece: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, max_chars=_SLICE):
-            text, start, size, anchor, content = segments(part["text"], length)
+            text, start, size, anchor, content = segments(part["text"], length, piece)
+            start = start + part["start"].to_numpy()[text]
             yield pa.RecordBatch.from_arrays(
                 [part["id"].take(pa.array(text)), pa.array(start), pa.array(size), pa.array(anchor), pa.array(content)],
                 ["id", "start", "size", "anchor", "content"])
     return run
 
 
-def _strings(length: int):
-    """Every string of the given segments of a text: two hashes of its content
-    and where it starts."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, max_chars=_SLICE):
-            data, ends = joined_bytes(part["text"])
-            hasher = StretchHasher(data)
-            owner = np.repeat(np.arange(len(part)), pa.compute.list_value_length(part["spans"]).to_numpy())
-            spans = part["spans"].flatten()
-            start, count = (spans.field(i).to_numpy() for i in (0, 1))
-            count = count - length + 1
-            before = np.cumsum(count) - count
-            owner = np.repeat(owner, count)
-            place = np.repeat(start - before, count) + np.arange(count.sum())
-            at = place + ends[owner]
-            for a in range(0, len(at), 200_000):
-                b = slice(a, a + 200_000)
-                yield pa.RecordBatch.from_arrays(
-                    [part["id"].take(pa.array(owner[b])), pa.array(place[b]),
-                     pa.array(hasher(at[b], at[b] + length).view(np.int64)),
-                     pa.array(hasher(at[b], at[b] + length // 2).view(np.int64))],
-                    ["id", "start", "content", "half"])
-    return run
+def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of the given spans of each text, one row per span."""
+    for part in text_slices(batches, max_chars=_SLICE):
+        spans = part["spans"].flatten()
+        start, size = (spans.field(i).to_numpy() for i in (0, 1))
+        owner = np.repeat(np.arange(len(part)), pa.compute.list_value_length(part["spans"]).to_numpy())
+        data, ends = joined_bytes(part["text"])
+        at = start + ends[owner]
+        offsets = np.append(0, np.cumsum(size))
+        texts = pa.LargeBinaryArray.from_buffers(
+            pa.large_binary(), len(size), [None, pa.py_buffer(offsets), pa.py_buffer(gather(data, at, at + size))])
+        yield pa.RecordBatch.from_arrays(
+            [part["id"].take(pa.array(owner)), pa.array(start), texts.cast(pa.binary())], ["id", "start", "text"])
+
+
+def _compare(parts: DataFrame, length: int, piece: int, place: Column) -> tuple[DataFrame, DataFrame]:
+    """Compare the segments of `parts` (id, start, text) by anchors of `piece`
+    bytes: the spans (id, start, size) that repeat earlier ones entirely, and
+    those that may do so in part."""
+    found = parts.mapInArrow(_segments(length, piece), "id long, start long, size long, anchor long, content long")
+    shared = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    segs = write_table(found.join(shared, "anchor"), "segments")
+
+    same = ["anchor", "content", "size"]
+    firsts = write_table(segs.groupBy(*same).agg(F.min(place).alias("first")), "firsts")
+    marked = segs.join(firsts, same)
+    mixed = firsts.groupBy("anchor").count().where("count > 1").select("anchor")
+    return (marked.where(place > F.col("first")).select("id", "start", "size"),
+            marked.where(place == F.col("first")).join(mixed, "anchor").select("id", "start", "size"))
 
 
 def _merged(spans: DataFrame) -> DataFrame:
@@ -127,26 +139,16 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     else:
         place = F.col("id").cast("decimal(19,0)") * F.lit(2 ** 31).cast("decimal(10,0)") + F.col("start")
 
-    found = docs.mapInArrow(_segments(length), "id long, start long, size long, anchor long, content long")
-    shared = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    segs = write_table(found.join(shared, "anchor").withColumn("place", place), "segments")
-
-    same = ["anchor", "content", "size"]
-    firsts = write_table(segs.groupBy(*same).agg(F.min("place").alias("first")), "firsts")
-    marked = segs.join(firsts, same)
-    whole = marked.where("place > first").select("id", "start", (F.col("start") + F.col("size")).alias("stop"))
-
-    mixed = firsts.groupBy("anchor").count().where("count > 1").select("anchor")
-    edges = (marked.where("place = first").join(mixed, "anchor").groupBy("id")
-             .agg(F.collect_list(F.struct("start", "size")).alias("spans")))
-    edges = small_table(write_table(edges, "edges"))
-    strings = write_table(docs.join(edges, "id").select("id", "text", "spans").mapInArrow(
-        _strings(length), "id long, start long, content long, half long").withColumn("place", place), "strings")
-    early = strings.groupBy("content", "half").agg(
-        F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
-    parts = strings.join(early, ["content", "half"]).where("place > first").select(
-        "id", "start", (F.col("start") + length).alias("stop"))
-    return _merged(whole.union(parts))
+    parts = docs.select("id", F.lit(0).cast("long").alias("start"), "text")
+    repeats, edges = _compare(parts, length, max(1, length // 3), place)
+    for piece in (max(1, length * 4 // 5), length):
+        spans = small_table(write_table(edges.groupBy("id").agg(
+            F.collect_list(F.struct("start", "size")).alias("spans")), "edges"))
+        parts = write_table(docs.join(spans, "id").select("id", "text", "spans").mapInArrow(
+            _cut_out, "id long, start long, text binary"), "parts")
+        more, edges = _compare(parts, length, piece, place)
+        repeats = repeats.union(more)
+    return _merged(repeats.select("id", "start", (F.col("start") + F.col("size")).alias("stop")))
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id") -> DataFrame:

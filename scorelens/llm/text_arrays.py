@@ -47,7 +47,7 @@ class StretchHasher:
 def joined_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts, one after the other, and where each text starts
     and the last one ends.  A null is an empty text."""
-    texts = pa.compute.fill_null(texts.cast(pa.large_string()), "")
+    texts = pa.compute.fill_null(texts.cast(pa.large_binary()), b"")
     ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     if not len(texts) or texts.buffers()[2] is None:
         return np.zeros(0, np.uint8), np.zeros(len(texts) + 1, np.int64)

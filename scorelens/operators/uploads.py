@@ -22,6 +22,11 @@ PARSED_COLUMNS = ["upload_id", "line_no", "received_at", "sitting_id", "student_
 MERGED_COLUMNS = ["sitting_id", "student_id", "school_code", "term", "sat_at", *LABELS,
                   *SCORES, "updated_at"]
 
+# What a merged table keeps besides, so that later merges don't depend on the
+# order of the files: the line applied last, and the values before any line.
+MERGE_STATE = ["applied", "loaded"]
+_LINE_KEY = "struct<received_at: timestamp_ntz, upload_id: string, line_no: int>"
+
 
 def distinct_lines(uploads: DataFrame) -> DataFrame:
     """One row per (upload_id, line_no).  Repeated lines are exact copies,
@@ -83,39 +88,51 @@ def applying_lines(parsed: DataFrame) -> DataFrame:
 
 
 def merge_uploads(stored: DataFrame, lines: DataFrame) -> DataFrame:
-    """Merge applying upload lines into stored sittings (see MERGED_COLUMNS).
-
-    `stored` holds one row per sitting with either `loaded_at` (as first
-    loaded) or `updated_at` (a previous merge).  `lines` holds parsed lines;
-    the applying line per sitting is chosen here.  A stored sitting with a
-    line takes each score and label from the line where the line's value is
-    present, and updated_at becomes the line's received_at; one without
-    keeps its row with updated_at = loaded_at.  A sitting known only from
-    uploads is inserted with the line's student, school, sat_on at
-    midnight, and an unknown term.  Merging the same lines again changes
-    nothing.  One full outer join on sitting_id."""
+    """Merge applying upload lines into stored sittings: MERGED_COLUMNS and
+    MERGE_STATE.
+
+    `stored` holds one row per sitting, either as first loaded (`loaded_at`) or
+    from a previous merge (`updated_at`, and MERGE_STATE if kept).  `lines`
+    holds parsed lines; the applying line per sitting is chosen here.  A loaded
+    sitting with a line takes each score and label from the line where the
+    line's value is present, and updated_at becomes the line's received_at; one
+    without keeps its row with updated_at = loaded_at.  A sitting known only
+    from uploads is inserted with the line's student, school, sat_on at
+    midnight, and an unknown term.
+
+    MERGE_STATE names the line applied last and holds the values loaded before
+    any line.  A later merge ignores lines that aren't newer and applies newer
+    ones to the loaded values, so files merged one by one, in any order, give
+    what they give together.  One full outer join on sitting_id."""
+    values = [*LABELS, *SCORES]
     stamp = "updated_at" if "updated_at" in stored.columns else "loaded_at"
+    current = F.struct(*values, F.col(stamp).alias("updated_at"))
+    if "applied" not in stored.columns:
+        stored = stored.withColumns({"applied": F.lit(None).cast(_LINE_KEY), "loaded": current})
     s = stored.select(*[F.col(c).alias(f"s_{c}") for c in
-                        ["sitting_id", "student_id", "school_code", "term", "sat_at",
-                         *LABELS, *SCORES]],
-                      F.col(stamp).alias("s_updated_at"))
+                        ["sitting_id", "student_id", "school_code", "term", "sat_at", *values,
+                         stamp, *MERGE_STATE]])
     line = applying_lines(lines).select(
         *[F.col(c).alias(f"u_{c}") for c in
-          ["sitting_id", "student_id", "school_code", "sat_on", "received_at", *LABELS,
-           *SCORES]])
+          ["sitting_id", "student_id", "school_code", "sat_on", "received_at", *values]],
+        F.struct("received_at", "upload_id", "line_no").cast(_LINE_KEY).alias("u_applied"))
     j = s.join(line, F.col("s_sitting_id") == F.col("u_sitting_id"), "full_outer")
-    known = F.col("s_sitting_id").isNotNull()
+    newer = F.col("u_sitting_id").isNotNull() & (
+        F.col("s_applied").isNull() | (F.col("u_applied") > F.col("s_applied")))
+    inserted = newer & F.col("s_loaded").isNull()
 
     def pick(c: str) -> F.Column:
-        return F.when(known, F.coalesce(F.col(f"u_{c}"), F.col(f"s_{c}"))).otherwise(
-            F.col(f"u_{c}"))
+        return F.when(newer, F.coalesce(f"u_{c}", f"s_loaded.{c}")).otherwise(F.col(f"s_{c}"))
 
     return j.select(
         F.coalesce("s_sitting_id", "u_sitting_id").alias("sitting_id"),
-        F.when(known, F.col("s_student_id")).otherwise(F.col("u_student_id")).alias("student_id"),
-        F.when(known, F.col("s_school_code")).otherwise(F.col("u_school_code")).alias("school_code"),
+        F.when(inserted, F.col("u_student_id")).otherwise(F.col("s_student_id")).alias("student_id"),
+        F.when(inserted, F.col("u_school_code")).otherwise(F.col("s_school_code")).alias("school_code"),
         F.col("s_term").alias("term"),
-        F.when(known, F.col("s_sat_at")).otherwise(
-            F.col("u_sat_on").cast("timestamp_ntz")).alias("sat_at"),
-        *[pick(c).alias(c) for c in [*LABELS, *SCORES]],
-        F.coalesce("u_received_at", "s_updated_at").alias("updated_at"))
+        F.when(inserted, F.col("u_sat_on").cast("timestamp_ntz")).otherwise(
+            F.col("s_sat_at")).alias("sat_at"),
+        *[pick(c).alias(c) for c in values],
+        F.when(newer, F.coalesce("u_received_at", "s_loaded.updated_at")).otherwise(
+            F.col(f"s_{stamp}")).alias("updated_at"),
+        F.when(newer, F.col("u_applied")).otherwise(F.col("s_applied")).alias("applied"),
+        F.col("s_loaded").alias("loaded"))

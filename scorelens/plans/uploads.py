@@ -133,7 +133,7 @@ def upsert_score_uploads(spark: SparkSession, folder: str) -> DataFrame:
     merged table is committed as the current version of a table in the shared
     working folder and returned as written."""
     stored = one_per_sitting(exam_table(spark, folder))
-    merged = up.merge_uploads(stored, _parsed_lines(spark, folder))
+    merged = up.merge_uploads(stored, _parsed_lines(spark, folder)).select(*up.MERGED_COLUMNS)
     return spark.read.parquet(write_new_version(merged, f"{work_dir(spark)}/merged-{uuid.uuid4().hex}"))
 
 
@@ -141,14 +141,14 @@ def upsert_into_table(spark: SparkSession, table_root: str, uploads: DataFrame)
     """Merge job: apply raw upload lines to the versioned exam table under
     `table_root` and commit the result as its next version, which then
     replaces the old one for readers.  Rerunning with the same uploads
-    commits an identical version.  Returns the new version's path."""
+    commits an identical version, and upload files can be merged in any order.
+    Copies in the stored table are dropped.  Returns the new version's path."""
     current = current_version(spark, table_root)
     if current is None:
         raise FileNotFoundError(f"no committed version under {table_root}")
-    stored = spark.read.parquet(current)
+    stored = one_per_sitting(spark.read.parquet(current))
     lines = up.parse_lines(up.distinct_lines(uploads))
-    merged = up.merge_uploads(stored, lines).select(*up.MERGED_COLUMNS)
-    return write_new_version(merged, table_root)
+    return write_new_version(up.merge_uploads(stored, lines), table_root)
 
 
 def upload_quality_report(spark: SparkSession, folder: str) -> DataFrame:

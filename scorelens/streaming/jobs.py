@@ -146,19 +146,23 @@ def ingest_stream(spark: SparkSession, folder: str, sink: str, checkpoint: str,
     return start(best, sink, checkpoint, "update", once)
 
 
-def merged_scores(spark: SparkSession, stored: DataFrame, sink: str) -> DataFrame:
-    """The merged score table as of the last processed batch: `stored`
-    (one row per sitting) with every sitting's applying line merged in."""
+def _merged(spark: SparkSession, stored: DataFrame, sink: str) -> DataFrame:
     schema = ("sitting_id bigint, upload_id string, line_no int, received_at timestamp_ntz, "
               "student_id bigint, school_code string, sat_on date, gender string, "
               "student_group string, parent_education string, lunch string, test_prep string, "
               "math_score int, reading_score int, writing_score int, issues string")
-    lines = read_sink(spark, sink, schema).select(*up.PARSED_COLUMNS)
-    return up.merge_uploads(stored, lines).select(*up.MERGED_COLUMNS)
+    return up.merge_uploads(stored, read_sink(spark, sink, schema).select(*up.PARSED_COLUMNS))
+
+
+def merged_scores(spark: SparkSession, stored: DataFrame, sink: str) -> DataFrame:
+    """The merged score table as of the last processed batch: `stored`
+    (one row per sitting) with every sitting's applying line merged in."""
+    return _merged(spark, stored, sink).select(*up.MERGED_COLUMNS)
 
 
 def publish_merged(spark: SparkSession, stored: DataFrame, sink: str, table_root: str) -> str:
     """Commit the merged score table as of the last processed batch as the
     next version of the versioned table under `table_root` (readers of the
-    table switch to it only once it is complete).  Returns its path."""
-    return write_new_version(merged_scores(spark, stored, sink), table_root)
+    table switch to it only once it is complete), with what later merges need to know.
+    Returns its path."""
+    return write_new_version(_merged(spark, stored, sink), table_root)

@@ -87,6 +87,38 @@ def test_upsert_job_is_idempotent(spark, odd, scratch_dir):
     assert a.exceptAll(want).count() == 0
 
 
+def test_upload_files_merge_alike_in_any_order(spark, scratch_dir):
+    import datetime
+    from itertools import permutations
+
+    t = datetime.datetime
+
+    # Made-up sittings and upload files: sitting 1 is corrected by all three,
+    # the last without a math score; sitting 9 is known from two files only.
+    def loaded(sitting):
+        return (sitting, 7, "SC1", "2024-T1", t(2024, 1, 5), "female", None, None, None, "none",
+                70, 60, 50, t(2024, 1, 6))
+
+    def line(month, sitting, math, reading):
+        return (f"up-{month}", 2, t(2024, month, 1), sitting, "7", "SC1", "2024-01-05", None, None,
+                None, None, None, math, reading, None, None)
+
+    stored = spark.createDataFrame([loaded(1), loaded(1), loaded(2)], SCHEMAS["exam_scores"])
+    files = [[line(2, 1, "51", "41"), line(2, 9, "30", "31")],
+             [line(3, 1, "90", None), line(3, 9, None, "33")],
+             [line(4, 1, None, "80")]]
+    files = [spark.createDataFrame(f, SCHEMAS["score_uploads"]) for f in files]
+    for i, order in enumerate([*permutations(files), [files[0].union(files[1]).union(files[2])]]):
+        root = f"{scratch_dir}/exam-{i}"
+        write_new_version(stored, root)
+        for f in order:
+            path = p.upsert_into_table(spark, root, f)
+        got = {r.sitting_id: (r.math_score, r.reading_score, r.writing_score, r.updated_at.month)
+               for r in spark.read.parquet(path).collect()}
+        assert got == {1: (70, 80, 50, 4), 2: (70, 60, 50, 1), 9: (None, 33, None, 3)}
+        assert spark.read.parquet(path).count() == 3
+
+
 def test_partitioned_write_refuses_existing_target(spark, sf001, scratch_dir):
     df = read_table(spark, sf001, "exam_scores").distinct()
     target = f"{scratch_dir}/by_term"

@@ -105,17 +105,23 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _compare(parts: DataFrame, length: int, piece: int, place: Column) -> tuple[DataFrame, DataFrame]:
     """Compare the segments of `parts` (id, start, text) by anchors of `piece`
     bytes: the spans (id, start, size) that repeat earlier ones entirely, and
-    those that may do so in part."""
+    those that may do so in part.
+
+    A passage that many documents hold makes its anchor a hot key, and none of
+    the tables joined here has a bound.  So they are written first and merged:
+    adaptive execution splits a hot key only between plain shuffles, not below
+    an aggregate."""
     found = parts.mapInArrow(_segments(length, piece), "id long, start long, size long, anchor long, content long")
-    shared = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    segs = write_table(found.join(shared, "anchor"), "segments")
+    shared = write_table(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "shared")
+    segs = write_table(found.join(shared.hint("merge"), "anchor"), "segments")
 
     same = ["anchor", "content", "size"]
     firsts = write_table(segs.groupBy(*same).agg(F.min(place).alias("first")), "firsts")
-    marked = segs.join(firsts, same)
-    mixed = firsts.groupBy("anchor").count().where("count > 1").select("anchor")
+    marked = segs.join(firsts.hint("merge"), same)
+    mixed = write_table(firsts.groupBy("anchor").count().where("count > 1").select("anchor"), "mixed")
     return (marked.where(place > F.col("first")).select("id", "start", "size"),
-            marked.where(place == F.col("first")).join(mixed, "anchor").select("id", "start", "size"))
+            marked.where(place == F.col("first")).join(mixed.hint("merge"), "anchor")
+            .select("id", "start", "size"))
 
 
 def _merged(spans: DataFrame) -> DataFrame:

@@ -43,7 +43,11 @@ TEMPLATES = {
     "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License."],
 }
 
-_FACTORS = mix(np.arange(BANDS * ROWS, dtype=np.uint64), 11) | np.uint64(1)
+# Odd factors, one per minhash.  32 bits do: what they confuse is verified.
+_FACTORS = mix(np.arange(BANDS * ROWS, dtype=np.uint64), 11).astype(np.uint32) | np.uint32(1)
+
+# Texts are scanned in slices that stay in a core's cache.
+SCAN_CHARS = 256 << 10
 
 
 def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -59,55 +63,81 @@ def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return rolled, words.bounds
 
 
-def _band_keys(least: np.ndarray) -> np.ndarray:
-    """One key per band from minhashes in rows."""
-    return np.stack([mix(mix(least[ROWS * b]) + least[ROWS * b + 1], b) for b in range(BANDS)])
+def _minhashes(rolled: np.ndarray, band: int) -> list[np.ndarray]:
+    """Each shingle's hashes for the minhashes of a band."""
+    short = (rolled >> np.uint64(32)).astype(np.uint32)
+    return [short * factor for factor in _FACTORS[ROWS * band:ROWS * (band + 1)]]
 
 
-def _windows(rolled: np.ndarray, size: int) -> tuple[np.ndarray, int]:
-    """Minhashes of overlapping windows and their step: a window begins every
-    `step` words and holds any `size` neighbouring shingles with `step` more."""
-    step = max(1, size // 8)
-    blocks = 1 if size == 1 else -(-size // step) + (step > 1)
-    out = []
-    for factor in _FACTORS:
-        least = rolled * factor
-        if step > 1:
-            least = np.minimum.reduceat(least, np.arange(0, len(least), step))
-        wide = least.copy()
-        for k in range(1, min(blocks, len(least))):
-            wide[:-k] = np.minimum(wide[:-k], least[k:])
-        out.append(wide)
-    return np.stack(out), step
+def _band_key(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return first * np.uint32(0x9E3779B1) + second
 
 
-def find_notices(texts: pa.Array, templates: dict[str, list[str]]) -> list[tuple[int, str, int, int, float]]:
-    """(text, licence, first word, last word + 1, containment) of every notice;
-    of overlapping finds of one licence the best."""
-    rolled, bounds = _shingles(texts)
-    found = []
-    by_size: dict[int, list[tuple[str, np.ndarray]]] = {}
+def _step(size: int) -> int:
+    return max(1, size // 8)
+
+
+def _window_minima(hashes: np.ndarray, size: int) -> np.ndarray:
+    """Least hash of overlapping windows: one begins every `_step(size)` words
+    and holds any `size` neighbouring shingles with a step more."""
+    step = _step(size)
+    wanted = -(-size // step) + (step > 1)
+    if step > 1:
+        hashes = np.minimum.reduceat(hashes, np.arange(0, len(hashes), step))
+    width = 1
+    while width < wanted:
+        k = min(width, wanted - width)
+        hashes = np.concatenate([np.minimum(hashes[:-k], hashes[k:]), hashes[-k:]])
+        width += k
+    return hashes
+
+
+def _by_size(templates: dict[str, list[str]]) -> dict[int, list[tuple[str, np.ndarray, list]]]:
+    """Licence, shingles and band keys of each notice, by number of shingles."""
+    out: dict[int, list[tuple[str, np.ndarray, list]]] = {}
     for name, notices in templates.items():
         for notice in notices:
             own, ends = _shingles(pa.array([notice]))
             own = np.unique(own[:max(0, ends[-1] - SHINGLE + 1)])
             if len(own):
-                by_size.setdefault(len(own), []).append((name, own))
-    for size, group in by_size.items() if len(rolled) else ():
-        least, step = _windows(rolled, size)
-        keys = _band_keys(least)
-        for name, own in group:
-            wanted = _band_keys(np.stack([(own * f).min() for f in _FACTORS])[:, None])
-            for w in np.flatnonzero((keys == wanted).any(axis=0)):
-                start = int(w) * step
-                places = start + np.flatnonzero(np.isin(rolled[start:start + size + 2 * step], own))
-                text = np.searchsorted(bounds, places, side="right") - 1
-                places, text = (x[places + SHINGLE <= bounds[text + 1]] for x in (places, text))
-                for t in np.unique(text):
-                    at = places[text == t]
-                    share = len(np.unique(rolled[at])) / size
-                    if share >= CONTAINED:
-                        found.append((int(t), name, int(at[0] - bounds[t]), int(at[-1] - bounds[t]) + SHINGLE, share))
+                keys = [_band_key(*[h.min(keepdims=True) for h in _minhashes(own, b)]) for b in range(BANDS)]
+                out.setdefault(len(own), []).append((name, own, keys))
+    return out
+
+
+def _retrieve(rolled: np.ndarray, known: dict[int, list[tuple[str, np.ndarray, list]]]
+              ) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+    """Each notice with the starts of the windows that share a band with it."""
+    hits = {size: [np.zeros(-(-len(rolled) // _step(size)), bool) for _ in group]
+            for size, group in known.items()}
+    for band in range(BANDS):
+        hashes = _minhashes(rolled, band)
+        for size, group in known.items():
+            keys = _band_key(*[_window_minima(h, size) for h in hashes])
+            for hit, (_, _, wanted) in zip(hits[size], group):
+                hit |= keys == wanted[band]
+    for size, group in known.items():
+        for hit, (name, own, _) in zip(hits[size], group):
+            yield name, own, np.flatnonzero(hit) * _step(size)
+
+
+def find_notices(texts: pa.Array, known: dict[int, list[tuple[str, np.ndarray, list]]]
+                 ) -> list[tuple[int, str, int, int, float]]:
+    """(text, licence, first word, last word + 1, containment) of every notice;
+    of overlapping finds of one licence the best."""
+    rolled, bounds = _shingles(texts)
+    found = []
+    for name, own, starts in _retrieve(rolled, known) if len(rolled) else ():
+        size = len(own)
+        for start in starts.tolist():
+            places = start + np.flatnonzero(np.isin(rolled[start:start + size + 2 * _step(size)], own))
+            text = np.searchsorted(bounds, places, side="right") - 1
+            places, text = (x[places + SHINGLE <= bounds[text + 1]] for x in (places, text))
+            for t in np.unique(text):
+                at = places[text == t]
+                share = len(np.unique(rolled[at])) / size
+                if share >= CONTAINED:
+                    found.append((int(t), name, int(at[0] - bounds[t]), int(at[-1] - bounds[t]) + SHINGLE, share))
     best: list[tuple[int, str, int, int, float]] = []
     for x in sorted(found, key=lambda x: (x[0], x[1], x[2], -x[4], x[3])):
         if best and best[-1][:2] == x[:2] and x[2] < best[-1][3]:
@@ -126,14 +156,14 @@ def scan_licenses(docs: DataFrame, templates: dict[str, list[str]] | None = None
     punctuation don't matter.  Null, empty and short texts have no notices;
     templates of fewer than five words are ignored; equal rows are scanned one
     by one; an empty table gives an empty result; other columns are not read."""
-    templates = TEMPLATES if templates is None else templates
+    known = _by_size(TEMPLATES if templates is None else templates)
     names = ("license", "start", "stop", "share")
     kind = pa.list_(pa.struct(list(zip(names, (pa.string(), pa.int32(), pa.int32(), pa.float64())))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
+        for part in text_slices(batches, max_chars=SCAN_CHARS):
             rows: list[list[dict]] = [[] for _ in range(len(part))]
-            for text, *notice in find_notices(part["text"], templates):
+            for text, *notice in find_notices(part["text"], known):
                 rows[text].append(dict(zip(names, notice)))
             yield pa.RecordBatch.from_arrays([part[id_col], pa.array(rows, kind)], [id_col, "notices"])
     docs = docs.select(id_col, "text")

@@ -7,16 +7,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from scorelens.plans import (
-    estimates, models, rankings, rosters, sittings, sql_report, streams, students, summaries,
-    uploads,
+    estimates, models, rankings, releases, rosters, sittings, sql_report, streams, students,
+    summaries, uploads,
 )
 
-_MODULES = [summaries, sittings, rankings, students, rosters, uploads, models, estimates,
-            sql_report, streams]
+_MODULES = [summaries, sittings, rankings, students, rosters, uploads, releases, models,
+            estimates, sql_report, streams]
 
 # Functions of (spark, folder) in the report modules that are not reports.
 _HELPERS = {"sittings", "exam_table", "exam_views", "sql_report", "write_and_read_partitioned",
-            "ingest_uploads", "upsert_into_table"}
+            "ingest_uploads", "upsert_into_table", "conversion_table",
+            "extend_score_history"}
 
 
 def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

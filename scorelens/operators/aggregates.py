@@ -216,9 +216,9 @@ def subject_correlation(df: DataFrame, subjects: Sequence[str] = SUBJECTS,
     agg = long.groupBy(*by, "subject_a", "subject_b").agg(
         F.count("x").alias("n_pairs"),
         F.sum("x").alias("sx"), F.sum("y").alias("sy"),
-        F.sum(d(F.col("x")) * F.col("x")).alias("sxx"),
-        F.sum(d(F.col("y")) * F.col("y")).alias("syy"),
-        F.sum(d(F.col("x")) * F.col("y")).alias("sxy"))
+        F.sum(F.col("x").cast("bigint") * F.col("x")).alias("sxx"),
+        F.sum(F.col("y").cast("bigint") * F.col("y")).alias("syy"),
+        F.sum(F.col("x").cast("bigint") * F.col("y")).alias("sxy"))
     n = d(F.col("n_pairs"))
     cxy = n * d(F.col("sxy")) - d(F.col("sx")) * d(F.col("sy"))
     cxx = n * d(F.col("sxx")) - d(F.col("sx")) * d(F.col("sx"))

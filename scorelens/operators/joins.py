@@ -18,26 +18,23 @@ def assign_grades(df: DataFrame, bands: DataFrame, subjects: Sequence[str] = SUB
     the grade whose band in the row's scheme (column `scheme`, by default the
     scheme 'default') has lo <= score < hi, or NULL.
 
-    Each subject is a left join on the scheme with the range as a join
-    condition.  The band list is a small reference table and is broadcast
-    (after a size check), so every row probes only its own scheme's few bands
-    and no sitting is shuffled; bands must not overlap, so no row is
-    repeated."""
+    The bands are spelled out to one row per scheme and whole score, so each
+    subject is an equality join.  That list is a small reference table and is
+    broadcast after a size check, and no sitting is shuffled; bands must not
+    overlap, so no row is repeated."""
     if scheme is None:
         scheme = F.lit("default")
     scheme_col = F.col(scheme) if isinstance(scheme, str) else scheme
     out = df.withColumn("_scheme", scheme_col)
-    # A repeated band row would repeat sittings; the list is tiny, so make
-    # it distinct before it is shipped.
-    b = broadcast_if_small(bands.select("scheme", "grade", "lo", "hi").distinct(),
+    # A repeated band row would repeat sittings, hence distinct.
+    covered = F.when(F.col("lo") < F.col("hi"), F.sequence(F.col("lo"), F.col("hi") - 1))
+    b = broadcast_if_small(bands.select("scheme", "grade", F.explode(covered).alias("score")).distinct(),
                            materialize=False)
     for s in subjects:
         sb = b.select(F.col("scheme").alias("_b_scheme"), F.col("grade").alias(f"{s}_grade"),
-                      F.col("lo").alias("_b_lo"), F.col("hi").alias("_b_hi"))
-        score = F.col(score_column(s))
-        cond = ((F.col("_scheme") == F.col("_b_scheme"))
-                & (score >= F.col("_b_lo")) & (score < F.col("_b_hi")))
-        out = out.join(sb, cond, "left").drop("_b_scheme", "_b_lo", "_b_hi")
+                      F.col("score").alias("_b_score"))
+        cond = (F.col("_scheme") == F.col("_b_scheme")) & (F.col(score_column(s)) == F.col("_b_score"))
+        out = out.join(sb, cond, "left").drop("_b_scheme", "_b_score")
     return out.drop("_scheme")
 
 

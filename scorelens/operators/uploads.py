@@ -3,7 +3,7 @@ exam scores."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorelens.functions.dates import parse_sat_on, parse_student_ref
@@ -136,3 +136,31 @@ def merge_uploads(stored: DataFrame, lines: DataFrame) -> DataFrame:
             F.col(f"s_{stamp}")).alias("updated_at"),
         F.when(newer, F.col("u_applied")).otherwise(F.col("s_applied")).alias("applied"),
         F.col("s_loaded").alias("loaded"))
+
+
+def latest_reports(reports: DataFrame) -> DataFrame:
+    """Per sitting and arrival time, the scores that the line with the larger
+    upload_id, then line_no, reports.  Stored scores take part as a report
+    without an arrival time.  The choice is a max, so reports can be added in
+    any order and more than once."""
+    best = F.max(F.struct("upload_id", "line_no", *SCORES)).alias("_r")
+    return (reports.where(F.col("sitting_id").isNotNull())
+            .groupBy("sitting_id", "received_at").agg(best).select("sitting_id", "received_at", "_r.*"))
+
+
+def score_versions(reports: DataFrame) -> DataFrame:
+    """The versions of each sitting's scores, and when each was in force, from
+    its `latest_reports`.
+
+    A report's missing scores are those stored first.  A version lasts until a
+    report changes a score; one that began with the stored scores has no
+    `valid_from`, and the last has no `valid_to`."""
+    w = Window.partitionBy("sitting_id").orderBy(F.col("received_at").asc_nulls_first())
+    stored = F.first(F.when(F.col("received_at").isNull(), F.struct(*SCORES))).over(w)
+    scores = reports.withColumn("_stored", stored).select(
+        "sitting_id", "received_at", F.struct(*[
+            F.coalesce(c, F.col(f"_stored.{c}")).alias(c) for c in SCORES]).alias("_scores"))
+    changed = scores.withColumn("_same", F.lag("_scores").over(w).eqNullSafe(F.col("_scores"))).where("not _same")
+    return changed.select(
+        "sitting_id", F.row_number().over(w).alias("version"), "_scores.*",
+        F.col("received_at").alias("valid_from"), F.lead("received_at").over(w).alias("valid_to"))

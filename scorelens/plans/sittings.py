@@ -292,3 +292,55 @@ WITH s AS (SELECT DISTINCT sitting_id, school_code, math_score FROM exam_scores
            GROUP BY ALL)
 SELECT school_code, scheme, grade, n, n / sum(n) OVER (PARTITION BY school_code) AS share FROM g
 """
+
+
+def grade_scheme_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Per school with a grade scheme of its own, and term: the share of scores
+    that earn the scheme's top grade, and the share that would earn it under the
+    default scheme.
+
+    Both top bands are attached to the school list, so each sitting is joined
+    once and counted in the same pass."""
+    top = _bands(spark, folder).groupBy("scheme").agg(
+        F.max_by(F.struct("lo", "hi"), "lo").alias("band"))
+    schools = (read_table(spark, folder, "schools")
+               .where(F.col("grade_scheme") != "default")
+               .select("school_code", F.col("grade_scheme").alias("scheme"))
+               .join(top.withColumnRenamed("band", "own"), "scheme", "left")
+               .withColumn("default", top.where(F.col("scheme") == "default").select("band").scalar()))
+    df = joins.attach_lookup(sittings(spark, folder, ["school_code", "term", *SCORES]), schools,
+                             "school_code", "inner", materialize=True)
+
+    def earned(band: str) -> F.Column:
+        # NULL, and so skipped by the sum, only if the scheme has no bands.
+        lo, hi = F.col(f"{band}.lo"), F.col(f"{band}.hi")
+        hits = [F.coalesce((F.col(c) >= lo) & (F.col(c) < hi), F.lit(False)) for c in SCORES]
+        return F.when(lo.isNotNull(), sum((h.cast("int") for h in hits), F.lit(0)))
+
+    scored = sum((F.col(c).isNotNull().cast("int") for c in SCORES), F.lit(0))
+    counts = df.groupBy("school_code", "term", "scheme").agg(
+        F.sum(scored).alias("n_scored"),
+        *[F.sum(earned(b)).cast("double").alias(b) for b in ("own", "default")])
+    own, default = (F.try_divide(b, F.col("n_scored")) for b in ("own", "default"))
+    return counts.select("school_code", "term", "scheme", "n_scored", own.alias("own_share"),
+                         default.alias("default_share"), (own - default).alias("diff"))
+
+
+GRADE_SCHEME_EFFECT_SQL = """
+WITH s AS (SELECT DISTINCT sitting_id, school_code, term, math_score, reading_score, writing_score
+           FROM exam_scores),
+     t AS (SELECT scheme, lo, hi FROM grade_bands
+           QUALIFY row_number() OVER (PARTITION BY scheme ORDER BY lo DESC) = 1),
+     x AS (SELECT school_code, term, grade_scheme AS scheme,
+                  unnest([math_score, reading_score, writing_score]) AS score
+           FROM s JOIN schools USING (school_code) WHERE grade_scheme <> 'default'),
+     c AS (SELECT school_code, term, x.scheme, count(score)::BIGINT AS n_scored,
+                  CASE WHEN count(o.lo) > 0 THEN count(*) FILTER (score >= o.lo AND score < o.hi) END AS own,
+                  CASE WHEN count(d.lo) > 0 THEN count(*) FILTER (score >= d.lo AND score < d.hi) END AS dflt
+           FROM x LEFT JOIN t o ON o.scheme = x.scheme LEFT JOIN t d ON d.scheme = 'default'
+           GROUP BY school_code, term, x.scheme)
+SELECT school_code, term, scheme, n_scored, own / nullif(n_scored, 0) AS own_share,
+       dflt / nullif(n_scored, 0) AS default_share,
+       own / nullif(n_scored, 0) - dflt / nullif(n_scored, 0) AS diff
+FROM c
+"""

@@ -6,11 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scorelens.operators.joins import assign_grades
+from scorelens.operators.joins import assign_grades, attach_lookup
 from scorelens.operators.prepare import composite_score, sitting_fails
 from scorelens.operators.ranking import top_k
 from scorelens.operators.sequences import previous_in_sequence, sequence_context
-from scorelens.plans.common import sittings
+from scorelens.plans.common import exam_table, sittings, sql_clean
 from scorelens.sources.tables import read_table
 
 SCORES = ["math_score", "reading_score", "writing_score"]
@@ -202,3 +202,44 @@ SELECT school_code, count(*)::BIGINT AS n_pairs, avg(change)::DOUBLE AS mean_cha
        avg(change) - (SELECT avg(change) FROM p) AS vs_network
 FROM p GROUP BY school_code
 """
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Per term and student group: how many of the term's students sit again
+    in the next exam window.
+
+    A student counts once a term, in the group of the latest sitting in it.
+    Sittings are first reduced to a row per student and term, so the window
+    over a student holds no more rows than there are terms."""
+    df = sittings(spark, folder, ["student_id", "term", "sat_at", "student_group"],
+                  clean=["student_group"])
+    members = df.groupBy("student_id", "term").agg(
+        F.max_by("student_group", F.struct("sat_at", "sitting_id")).alias("student_group"))
+    again = F.lead("term").over(Window.partitionBy("student_id").orderBy("term"))
+    terms = exam_table(spark, folder).select("term").distinct().select(
+        "term", F.lead("term").over(Window.orderBy("term")).alias("next_term"))
+    counts = (attach_lookup(members.withColumn("again", again), terms, "term", materialize=True)
+              .groupBy("term", "student_group", "next_term")
+              .agg(F.count("*").alias("n_students"),
+                   F.count_if(F.col("again") == F.col("next_term")).alias("n_seen_again")))
+    retained = F.when(F.col("next_term").isNotNull(), F.col("n_seen_again"))
+    return counts.select("term", "student_group", "next_term", "n_students",
+                         retained.alias("n_retained"),
+                         (retained / F.col("n_students")).alias("retention"))
+
+
+COHORT_RETENTION_SQL = f"""
+WITH s AS (SELECT DISTINCT sitting_id, student_id, term, sat_at,
+                  {sql_clean('student_group')} AS student_group FROM exam_scores),
+     m AS (SELECT student_id, term, student_group FROM s
+           QUALIFY row_number() OVER (PARTITION BY student_id, term
+                                      ORDER BY sat_at DESC, sitting_id DESC) = 1),
+     t AS (SELECT term, lead(term) OVER (ORDER BY term) AS next_term
+           FROM (SELECT DISTINCT term FROM s))
+SELECT m.term, m.student_group, next_term, count(*)::BIGINT AS n_students,
+       CASE WHEN next_term IS NOT NULL THEN count(n.student_id)::BIGINT END AS n_retained,
+       CASE WHEN next_term IS NOT NULL THEN count(n.student_id) / count(*) END AS retention
+FROM m JOIN t ON m.term = t.term
+LEFT JOIN m n ON n.student_id = m.student_id AND n.term = next_term
+GROUP BY m.term, m.student_group, next_term
+"""

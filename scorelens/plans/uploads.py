@@ -284,3 +284,50 @@ SELECT school_code, count(*)::BIGINT AS n_sittings, quantile_cont(days, 0.25) AS
        quantile_cont(days, 0.5) AS median_days, quantile_cont(days, 0.75) AS q75_days
 FROM d GROUP BY school_code
 """
+
+
+def extend_score_history(spark: SparkSession, root: str, reports: DataFrame) -> str:
+    """History job: add score reports (parsed upload lines, or stored scores
+    without an arrival time) to those kept under `root`, and commit the history
+    that follows from all of them as its next version.  Files can land late and
+    be added again.  Returns the new version's path."""
+    columns = ["sitting_id", "received_at", "upload_id", "line_no", *up.SCORES]
+    reports = reports.select(*columns)
+    kept = current_version(spark, f"{root}/reports")
+    if kept:
+        reports = spark.read.parquet(kept).select(*columns).unionByName(reports)
+    kept = write_new_version(up.latest_reports(reports), f"{root}/reports")
+    return write_new_version(up.score_versions(spark.read.parquet(kept)), f"{root}/history")
+
+
+def score_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each sitting's scores with the time span it was in
+    force.  The history is committed to a table in the shared working folder
+    and returned as written."""
+    stored = one_per_sitting(exam_table(spark, folder).select("sitting_id", *up.SCORES)).select(
+        "*", F.lit(None).cast("timestamp_ntz").alias("received_at"),
+        F.lit(None).cast("string").alias("upload_id"), F.lit(None).cast("int").alias("line_no"))
+    reports = _parsed_lines(spark, folder).select(*stored.columns).unionByName(stored)
+    return spark.read.parquet(
+        extend_score_history(spark, f"{work_dir(spark)}/history-{uuid.uuid4().hex}", reports))
+
+
+SCORE_HISTORY_SQL = f"""
+WITH p AS ({INGEST_SCORE_UPLOADS_SQL}),
+     s AS (SELECT DISTINCT sitting_id, math_score, reading_score, writing_score FROM exam_scores),
+     e AS (SELECT * FROM p WHERE sitting_id IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY sitting_id, received_at
+                                      ORDER BY upload_id DESC, line_no DESC) = 1),
+     v AS (SELECT e.sitting_id, received_at, coalesce(e.math_score, s.math_score) AS math_score,
+                  coalesce(e.reading_score, s.reading_score) AS reading_score,
+                  coalesce(e.writing_score, s.writing_score) AS writing_score
+           FROM e LEFT JOIN s ON e.sitting_id = s.sitting_id
+           UNION ALL SELECT sitting_id, NULL, math_score, reading_score, writing_score FROM s),
+     c AS (SELECT *, row_number() OVER w > 1 AND math_score IS NOT DISTINCT FROM lag(math_score) OVER w
+                  AND reading_score IS NOT DISTINCT FROM lag(reading_score) OVER w
+                  AND writing_score IS NOT DISTINCT FROM lag(writing_score) OVER w AS same
+           FROM v WINDOW w AS (PARTITION BY sitting_id ORDER BY received_at NULLS FIRST))
+SELECT sitting_id, (row_number() OVER w)::INT AS version, math_score, reading_score, writing_score,
+       received_at AS valid_from, lead(received_at) OVER w AS valid_to
+FROM c WHERE NOT same WINDOW w AS (PARTITION BY sitting_id ORDER BY received_at NULLS FIRST)
+"""

@@ -12,7 +12,7 @@ from scorelens.operators import uploads as up
 from scorelens.operators.prepare import scores_long
 from scorelens.sources.sinks import write_new_version
 from scorelens.streaming.common import (
-    collapse_copies, latest_rows, read_sink, start, stream_table,
+    latest_rows, read_sink, start, stream_table,
 )
 
 SCORES = ["math_score", "reading_score", "writing_score"]
@@ -55,7 +55,7 @@ def upload_counts_stream(spark: SparkSession, folder: str, sink: str, checkpoint
     lines = stream_table(spark, folder, "score_uploads", max_files_per_trigger).select(
         F.upper(trim_ascii(F.col("school_code"))).alias("school"),
         _day("received_at").alias("day_start"), "upload_id", "line_no")
-    per_file = (collapse_copies(lines, ["upload_id", "line_no"])
+    per_file = (lines
                 .dropDuplicates(["upload_id", "line_no"])
                 .groupBy("school", "day_start", "upload_id").agg(F.count("*").alias("n")))
     return start(per_file, sink, checkpoint, "update", once)
@@ -82,7 +82,7 @@ def term_pass_rate_stream(spark: SparkSession, folder: str, sink: str, checkpoin
     sitting_id, across batches."""
     rows = stream_table(spark, folder, "exam_scores", max_files_per_trigger).select(
         "sitting_id", "term", *SCORES)
-    long = scores_long(collapse_copies(rows, ["sitting_id"]).dropDuplicates(["sitting_id"]),
+    long = scores_long(rows.dropDuplicates(["sitting_id"]),
                        ["term"])
     counts = long.groupBy("term", "subject").agg(
         F.count("score").alias("n_scored"),
@@ -105,8 +105,9 @@ def late_uploads_stream(spark: SparkSession, folder: str, sink: str, checkpoint:
                         lateness: str = "1 day", max_files_per_trigger: int | None = None,
                         once: bool = True) -> StreamingQuery:
     """Count distinct upload lines per hourly arrival window.  The watermark
-    trails the latest arrival seen by `lateness`; a window is emitted once
-    the watermark passes its end, and its state is then freed.  Repeated
+    trails the latest arrival seen by `lateness`; once it passes a window's end,
+    lines for that window are dropped and its state is freed.  Every batch emits
+    the counts that it changed, so windows still open are reported too.  Repeated
     lines are dropped within the same watermark.  With these two stateful
     steps Spark drops a line as too late when it is older than the
     watermark of the previous micro-batch (its rule for chained stateful
@@ -114,7 +115,7 @@ def late_uploads_stream(spark: SparkSession, folder: str, sink: str, checkpoint:
     batch."""
     lines = stream_table(spark, folder, "score_uploads", max_files_per_trigger).select(
         "upload_id", "line_no", _as_instant(F.col("received_at")).alias("received_at"))
-    counted = (collapse_copies(lines, ["upload_id", "line_no"])
+    counted = (lines
                     .withWatermark("received_at", lateness)
                     .dropDuplicatesWithinWatermark(["upload_id", "line_no"])
                     .groupBy(F.window("received_at", "1 hour").alias("w"))
@@ -122,7 +123,7 @@ def late_uploads_stream(spark: SparkSession, folder: str, sink: str, checkpoint:
                     .select(_as_wall_clock(F.col("w.start")).alias("window_start"),
                             _as_wall_clock(F.col("w.end")).alias("window_end"),
                             "n_lines"))
-    return start(counted, sink, checkpoint, "append", once)
+    return start(counted, sink, checkpoint, "update", once)
 
 
 def late_upload_windows(spark: SparkSession, sink: str) -> DataFrame:

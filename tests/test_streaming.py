@@ -131,11 +131,8 @@ def test_single_batch_windows_match_a_brute_force_count(spark, sf01, scratch_dir
     lines = pq.read_table(f"{sf01}/score_uploads.parquet",
                           columns=["upload_id", "line_no", "received_at"]).to_pandas()
     lines = lines.drop_duplicates(["upload_id", "line_no"])
-    # One batch: nothing is late yet; windows ending at or before the
-    # watermark (latest arrival minus a day) are final and emitted.
-    watermark = lines.received_at.max() - datetime.timedelta(days=1)
-    start = lines.received_at.dt.floor("h")
-    want = start[start + datetime.timedelta(hours=1) <= watermark].value_counts()
+    # One batch: nothing is late yet, so every line counts.
+    want = lines.received_at.dt.floor("h").value_counts()
     assert got and {k.to_pydatetime(): int(v) for k, v in want.items()} == got
 
 
@@ -173,9 +170,10 @@ def test_lines_behind_the_watermark_are_dropped(spark, scratch_dir):
                              lateness="1 day", max_files_per_trigger=1).awaitTermination()
     got = {r.window_start: r.n_lines for r in jobs.late_upload_windows(
         spark, f"{scratch_dir}/w").collect()}
-    # The repeated line of file a counts once; file b's old lines are dropped;
-    # the window of its newest line is not final yet.
-    assert got == {t(2024, 1, 10, 5, 0): 3, t(2024, 1, 10, 6, 0): 2, t(2024, 1, 10, 7, 0): 1}
+    # The repeated line of file a counts once; file b's old lines are dropped,
+    # and its newest line counts though its window is still open.
+    assert got == {t(2024, 1, 10, 5, 0): 3, t(2024, 1, 10, 6, 0): 2, t(2024, 1, 10, 7, 0): 1,
+                   t(2024, 1, 12, 9, 0): 1}
 
 
 def test_stream_source_is_checked_against_the_declared_schema(spark, sf001, scratch_dir):

@@ -13,9 +13,10 @@ table with a probability of 0.0006, a pair at 0.9 of 0.000003.
 Candidates are confirmed on whole shingle sets:
 
 * equal sets collapse to one first, so copies cost one row each;
-* every document of a table's bucket is tied to the bucket's first document
-  only, and ties that the 32 minhashes make hopeless are cut; what hangs
-  together is a cluster of possible links;
+* every document of a table's bucket is tied to the bucket's first document,
+  and ties that the 32 minhashes make hopeless are cut.  Where that leaves a
+  bucket in parts, members of different parts are compared with each other.
+  What hangs together is a cluster of possible links;
 * clusters are resolved exactly in blocks of bounded size.  In a cluster of
   many blocks, documents outside its largest class are compared with every
   block, so no link between classes is lost and no pairs are written out.
@@ -24,10 +25,11 @@ Candidates are confirmed on whole shingle sets:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorelens.llm.common import small_table, text_slices, write_table
@@ -148,21 +150,54 @@ def _resolve(threshold: int):
     return run
 
 
+def _packed(hashes: Column) -> Column:
+    """The last byte of every minhash, eight to a number."""
+    def number(k: int) -> Column:
+        parts = [F.shiftleft(hashes[k + r].bitwiseAND(F.lit(255)), 8 * r) for r in range(8)]
+        return reduce(Column.bitwiseOR, parts)
+    return F.array(*map(number, range(0, HASHES, 8)))
+
+
+def _may_link(a: str, b: str) -> Column:
+    """Whether two packed signatures agree in `LEAST_EQUAL` minhashes.  Bytes
+    can agree where minhashes differ, which only adds candidates."""
+    def unequal(k: int) -> Column:
+        bits = F.col(a)[k].bitwiseXOR(F.col(b)[k])
+        for shift in (4, 2, 1):
+            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, shift))
+        return F.bit_count(bits.bitwiseAND(F.lit(0x0101010101010101)))
+    return sum(map(unequal, range(1, HASHES // 8)), unequal(0)) <= HASHES - LEAST_EQUAL
+
+
 def _candidate_links(sets: DataFrame) -> DataFrame:
-    """(a, b): every member of every bucket tied to the bucket's first one,
-    where their minhashes allow a link."""
+    """Ties (a, b) that hang together any two documents of a bucket whose
+    minhashes allow a link."""
     small = [F.xxhash64(F.lit(i), *(F.col("hashes")[ROWS * i + r] for r in range(ROWS)))
              for i in range(2 * HALVES)]
     keys = sets.select("id", F.array(*small).alias("small")).select(
         "id", F.explode(F.array(*(F.xxhash64(F.col("small")[i], F.col("small")[HALVES + j])
                                   for i in range(HALVES) for j in range(HALVES)))).alias("key"))
     buckets = keys.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("last > a")
-    ties = keys.join(buckets, "key").where("id > a").select("a", F.col("id").alias("b")).distinct()
-    ends = [sets.select(F.col("id").alias(x), F.col("hashes").alias(f"hashes_{x}"),
-                        F.col("n_shingles").alias(f"n_{x}")) for x in "ab"]
-    ties = ties.join(ends[0], "a").join(ends[1], "b")
-    equal = F.size(F.filter(F.zip_with("hashes_a", "hashes_b", lambda x, y: x == y), lambda x: x))
-    return ties.where(equal >= LEAST_EQUAL).select("a", "b")
+    shared = write_table(keys.join(buckets, "key").select("key", "a", "id"), "buckets")
+    signatures = sets.select("id", _packed(F.col("hashes")).alias("signature"))
+    ends = [signatures.select(F.col("id").alias(x), F.col("signature").alias(f"signature_{x}")) for x in "ab"]
+    ties = shared.where("id > a").select("a", F.col("id").alias("b")).distinct().join(ends[0], "a").join(ends[1], "b")
+    ties = write_table(ties.where(_may_link("signature_a", "signature_b")).select("a", "b"), "ties")
+
+    # A bucket's first document can reject members that others would accept.
+    # Where that leaves a bucket in several parts, those outside the first
+    # document's part are compared with all members of other parts.
+    parts = connected_components(ties)
+    named = write_table(shared.join(parts, shared["id"] == parts["node"], "left").select(
+        "key", "id", F.coalesce("component", "id").alias("part")), "parts")
+    split = named.groupBy("key").agg(F.min("part").alias("least"), F.max("part").alias("most"),
+                                     F.min_by("part", "id").alias("main")).where("least < most")
+    members = write_table(named.join(split.select("key", "main"), "key").join(signatures, "id"), "members")
+    others = members.where("part <> main").select(
+        "key", F.col("part").alias("a"), F.col("signature").alias("signature_a"))
+    found = others.join(members.withColumnRenamed("signature", "signature_b"), "key").where(
+        (F.col("a") != F.col("part")) & _may_link("signature_a", "signature_b"))
+    return ties.union(found.select("a", F.col("part").alias("b")).distinct())
 
 
 def near_duplicate_classes(docs: DataFrame, shingle: int = 5, threshold: int = 80,

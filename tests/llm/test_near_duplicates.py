@@ -47,6 +47,19 @@ def test_a_cluster_of_many_blocks(documents, prose):
     check(documents, [edited(base, i, 0.05) for i in range(350)], 2)
 
 
+def test_less_similar_documents_come_first_in_every_bucket(spark):
+    # One document for each table shares just that table's minhashes with the last two.
+    rows, ours = [], list(range(near_duplicates.HASHES))
+    for i in range(near_duplicates.HALVES):
+        for j in range(near_duplicates.HALVES):
+            same = {2 * i, 2 * i + 1, 2 * (near_duplicates.HALVES + j), 2 * (near_duplicates.HALVES + j) + 1}
+            other = [k if k in same else 1000 * len(rows) + 77 + k for k in ours]
+            rows.append((len(rows), 9, other))
+    rows += [(100, 9, ours), (101, 9, ours[:-1] + [500])]
+    links = near_duplicates._candidate_links(spark.createDataFrame(rows, "id long, n_shingles long, hashes array<long>"))
+    assert {r.node: r.component for r in connected_components(links).collect()} == {100: 100, 101: 100}
+
+
 def test_empty_table_and_equal_ids(documents, prose):
     assert near_duplicates.near_duplicate_classes(documents([]), 2).count() == 0
     docs = documents([prose(1, 50), prose(1, 50), prose(2, 50), None], ids=[4, 4, 9, None])

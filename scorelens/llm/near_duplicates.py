@@ -18,8 +18,10 @@ Candidates are confirmed on whole shingle sets:
   bucket in parts, members of different parts are compared with each other.
   What hangs together is a cluster of possible links;
 * clusters are resolved exactly in blocks of bounded size.  In a cluster of
-  many blocks, documents outside its largest class are compared with every
-  block, so no link between classes is lost and no pairs are written out.
+  many blocks, those of documents outside its largest class are then paired
+  with every block, so no link between classes is lost, no task holds more than
+  two blocks at a time and no pairs of documents are written out.  The number
+  of paired blocks grows with the square of the documents that stay unlinked.
 """
 
 from __future__ import annotations
@@ -256,11 +258,21 @@ def _cluster_links(whole: DataFrame, threshold: int) -> DataFrame:
     classes = connected_components(links)
     wide = wide.join(classes, wide["id"] == classes["node"], "left").select(
         "id", "cluster", "blocks", "shingles", F.coalesce("component", "id").alias("label"))
-    largest = (wide.groupBy("cluster", "label").count().groupBy("cluster")
-               .agg(F.max_by("label", F.struct("count", "label")).alias("largest")))
-    # Documents outside the largest class meet every block of their cluster.
-    everywhere = F.when(F.col("label") != F.col("largest"), F.sequence(F.lit(0), F.col("blocks") - 1))
-    placed = wide.join(largest, "cluster").select("id", "cluster", "shingles", "label", F.explode(
-        F.coalesce(everywhere, F.array(block.cast("int")))).alias("block"))
-    return links.union(write_table(
-        placed.groupBy("cluster", "block").applyInArrow(_resolve(threshold), pairs), "found"))
+    counts = wide.groupBy("cluster", "label").count().groupBy("cluster").agg(
+        F.max(F.struct("count", "label")).alias("largest"), F.sum("count").alias("all"))
+    counts = counts.select("cluster", F.col("largest.label").alias("largest"), *(
+        F.ceil(n / BLOCK).cast("int").alias(name) for name, n in (
+            ("outer", F.col("all") - F.col("largest.count")), ("inner", F.col("largest.count")))))
+    # Blocks of documents outside the largest class come first.  Each of them
+    # meets every block, itself too; blocks of the largest class meet only them.
+    outside = F.col("label") != F.col("largest")
+    own = F.when(outside, F.pmod(F.xxhash64("id"), F.col("outer"))).otherwise(
+        F.col("outer") + F.pmod(F.xxhash64("id"), F.col("inner"))).cast("int")
+    last = F.col("outer") - 1 + F.when(outside, F.col("inner")).otherwise(0)
+    placed = (wide.join(counts.where("outer > 0"), "cluster")
+              .select("id", "cluster", "shingles", "label", own.alias("own"),
+                      F.explode(F.sequence(F.lit(0), last)).alias("other"))
+              .withColumn("block", F.struct(F.least("own", "other").alias("one"),
+                                            F.greatest("own", "other").alias("two"))))
+    return links.union(write_table(placed.drop("own", "other").groupBy("cluster", "block").applyInArrow(
+        _resolve(threshold), pairs), "found"))

@@ -47,6 +47,22 @@ def test_a_cluster_of_many_blocks(documents, prose):
     check(documents, [edited(base, i, 0.05) for i in range(350)], 2)
 
 
+def test_unlinked_documents_of_a_cluster_are_compared_in_bounded_groups(documents, prose, monkeypatch):
+    resolve = near_duplicates._resolve
+
+    def bounded(threshold):
+        def run(table):
+            assert table.num_rows <= 80, "a group holds more than two blocks"
+            return resolve(threshold)(table)
+        return run
+
+    monkeypatch.setattr(near_duplicates, "BLOCK", 20)
+    monkeypatch.setattr(near_duplicates, "_resolve", bounded)
+    # One template with a part of its own in each text, and a few near copies.
+    texts = [f"{prose(1, 100)} {prose(10 + i % 190, 25)}" + " end" * (i >= 190) for i in range(200)]
+    check(documents, texts, 2)
+
+
 def test_less_similar_documents_come_first_in_every_bucket(spark):
     # One document for each table shares just that table's minhashes with the last two.
     rows, ours = [], list(range(near_duplicates.HASHES))

@@ -11,6 +11,7 @@ shingles that stand in the window.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +22,8 @@ from scorelens.llm.common import text_slices, with_fields
 from scorelens.llm.subwords import split_words
 from scorelens.llm.text_arrays import mix
 
-SHINGLE = 5
+# Words of a shingle; notices of fewer words than the first use the second.
+SHINGLES = (5, 3)
 BANDS, ROWS = 16, 2
 CONTAINED = 0.8
 
@@ -36,11 +38,20 @@ TEMPLATES = {
     "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.",
                 "This program is free software: you can redistribute it and/or modify it under the terms of the"
                 " GNU General Public License as published by the Free Software Foundation, either version 3"],
+    "GPL-2.0": ["This program is free software; you can redistribute it and/or modify it under the terms of the"
+                " GNU General Public License as published by the Free Software Foundation; either version 2"],
+    "LGPL-3.0": ["This program is free software: you can redistribute it and/or modify it under the terms of the"
+                 " GNU Lesser General Public License as published by the Free Software Foundation, either version 3"],
+    "LGPL-2.1": ["This library is free software; you can redistribute it and/or modify it under the terms of the"
+                 " GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1"],
+    "AGPL-3.0": ["This program is free software: you can redistribute it and/or modify it under the terms of the"
+                 " GNU Affero General Public License as published by the Free Software Foundation, either version 3"],
     "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted"
             " provided that the following conditions are met"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
     "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License."],
+    "All rights reserved": ["All rights reserved."],
 }
 
 # Odd factors, one per minhash.  32 bits do: what they confuse is verified.
@@ -50,13 +61,13 @@ _FACTORS = mix(np.arange(BANDS * ROWS, dtype=np.uint64), 11).astype(np.uint32) |
 SCAN_CHARS = 256 << 10
 
 
-def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of the shingle that begins at each word, across text ends too, and
+def _shingles(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of the shingle of `length` words that begins at each word, across text ends too, and
     where each text's words begin."""
     words = split_words(texts)
     hashes = words.hashes[words.of]
     rolled = hashes.copy()
-    for k in range(1, SHINGLE):
+    for k in range(1, length):
         following = np.zeros_like(hashes)
         following[:-k] = hashes[k:]
         rolled = mix(rolled * np.uint64(3) + following)
@@ -92,16 +103,19 @@ def _window_minima(hashes: np.ndarray, size: int) -> np.ndarray:
     return hashes
 
 
-def _by_size(templates: dict[str, list[str]]) -> dict[int, list[tuple[str, np.ndarray, list]]]:
-    """Licence, shingles and band keys of each notice, by number of shingles."""
-    out: dict[int, list[tuple[str, np.ndarray, list]]] = {}
+def _by_size(templates: dict[str, list[str]]) -> dict[int, dict[int, list[tuple[str, np.ndarray, list]]]]:
+    """Licence, shingles and band keys of each notice, by words of a shingle
+    and number of shingles."""
+    out: dict[int, dict[int, list[tuple[str, np.ndarray, list]]]] = {}
     for name, notices in templates.items():
         for notice in notices:
-            own, ends = _shingles(pa.array([notice]))
-            own = np.unique(own[:max(0, ends[-1] - SHINGLE + 1)])
-            if len(own):
-                keys = [_band_key(*[h.min(keepdims=True) for h in _minhashes(own, b)]) for b in range(BANDS)]
-                out.setdefault(len(own), []).append((name, own, keys))
+            for length in SHINGLES:
+                own, ends = _shingles(pa.array([notice]), length)
+                own = np.unique(own[:max(0, ends[-1] - length + 1)])
+                if len(own):
+                    keys = [_band_key(*[h.min(keepdims=True) for h in _minhashes(own, b)]) for b in range(BANDS)]
+                    out.setdefault(length, {}).setdefault(len(own), []).append((name, own, keys))
+                    break
     return out
 
 
@@ -121,30 +135,32 @@ def _retrieve(rolled: np.ndarray, known: dict[int, list[tuple[str, np.ndarray, l
             yield name, own, np.flatnonzero(hit) * _step(size)
 
 
-def find_notices(texts: pa.Array, known: dict[int, list[tuple[str, np.ndarray, list]]]
+def find_notices(texts: pa.Array, known: dict[int, dict[int, list[tuple[str, np.ndarray, list]]]]
                  ) -> list[tuple[int, str, int, int, float]]:
     """(text, licence, first word, last word + 1, containment) of every notice;
-    of overlapping finds of one licence the best."""
-    rolled, bounds = _shingles(texts)
+    of overlapping finds the best, and of equally good ones the first, then the
+    one whose template comes first."""
     found = []
-    for name, own, starts in _retrieve(rolled, known) if len(rolled) else ():
-        size = len(own)
-        for start in starts.tolist():
-            places = start + np.flatnonzero(np.isin(rolled[start:start + size + 2 * _step(size)], own))
-            text = np.searchsorted(bounds, places, side="right") - 1
-            places, text = (x[places + SHINGLE <= bounds[text + 1]] for x in (places, text))
-            for t in np.unique(text):
-                at = places[text == t]
-                share = len(np.unique(rolled[at])) / size
-                if share >= CONTAINED:
-                    found.append((int(t), name, int(at[0] - bounds[t]), int(at[-1] - bounds[t]) + SHINGLE, share))
-    best: list[tuple[int, str, int, int, float]] = []
-    for x in sorted(found, key=lambda x: (x[0], x[1], x[2], -x[4], x[3])):
-        if best and best[-1][:2] == x[:2] and x[2] < best[-1][3]:
-            best[-1] = max(best[-1], x, key=lambda y: (y[4], -y[2]))
-        else:
-            best.append(x)
-    return best
+    for length, by_size in known.items():
+        rolled, bounds = _shingles(texts, length)
+        for name, own, starts in _retrieve(rolled, by_size) if len(rolled) else ():
+            size = len(own)
+            for start in starts.tolist():
+                places = start + np.flatnonzero(np.isin(rolled[start:start + size + 2 * _step(size)], own))
+                text = np.searchsorted(bounds, places, side="right") - 1
+                places, text = (x[places + length <= bounds[text + 1]] for x in (places, text))
+                for t in np.unique(text):
+                    at = places[text == t]
+                    share = len(np.unique(rolled[at])) / size
+                    if share >= CONTAINED:
+                        found.append((int(t), name, int(at[0] - bounds[t]), int(at[-1] - bounds[t]) + length, share))
+    best: dict[int, list[tuple[int, str, int, int, float]]] = {}
+    for x in sorted(found, key=lambda x: (x[0], -x[4], x[2], x[3])):
+        kept = best.setdefault(x[0], [])
+        i = bisect_left(kept, x[2], key=lambda y: y[2])
+        if (not i or kept[i - 1][3] <= x[2]) and (i == len(kept) or x[3] <= kept[i][2]):
+            kept.insert(i, x)
+    return [x for kept in best.values() for x in kept]
 
 
 def scan_licenses(docs: DataFrame, templates: dict[str, list[str]] | None = None,
@@ -154,7 +170,7 @@ def scan_licenses(docs: DataFrame, templates: dict[str, list[str]] | None = None
 
     Words are runs of letters and digits in any case, so line breaks and
     punctuation don't matter.  Null, empty and short texts have no notices;
-    templates of fewer than five words are ignored; equal rows are scanned one
+    templates of fewer than three words are ignored; equal rows are scanned one
     by one; an empty table gives an empty result; other columns are not read."""
     known = _by_size(TEMPLATES if templates is None else templates)
     names = ("license", "start", "stop", "share")

@@ -29,3 +29,12 @@ def test_odd_texts_and_own_templates(documents, odd_texts):
     texts = ["ONE two, three four five six. " * 2, "one two three four five", None, "too short"]
     assert found(documents, texts, own) == [[("own", 0, 6), ("own", 6, 12)], [], [], []]
     assert found(documents, []) == []
+
+
+def test_reserved_rights_and_related_licences_are_told_apart(documents, prose):
+    gpl = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {}"
+           "General Public License as published by the Free Software Foundation; either version {} of the License")
+    texts = [f"{prose(1, 30)} All rights reserved. {prose(2, 9)}", gpl.format("", 2), gpl.format("", 3),
+             gpl.format("Affero ", 3), gpl.format("Lesser ", 3), gpl.format("Lesser ", "2.1").replace("program", "library")]
+    assert [[n for n, *_ in row] for row in found(documents, texts)] == [
+        ["All rights reserved"], ["GPL-2.0"], ["GPL-3.0"], ["AGPL-3.0"], ["LGPL-3.0"], ["LGPL-2.1"]]

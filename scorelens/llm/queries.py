@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelens.llm import (
-    decontamination, languages, licenses, mixing, near_duplicates, personal_data, search, substrings,
-    toxicity, url_filter,
+    decontamination, languages, licenses, mixing, near_duplicates, personal_data, quality,
+    search, substrings, toxicity, url_filter, whitening,
 )
+from scorelens.llm.common import write_table
 from scorelens.sources.tables import read_table
 
 
@@ -120,3 +121,33 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(listed, 256).alias("items_sha256"),
         decontamination.contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 32 whitened components of every usable embedding, one row
+    each, with how far the vector lies from the mean and what each component
+    explains of the variance."""
+    rows = read_table(spark, folder, "embeddings")
+    rows = write_table(rows.select("vec_id", whitening.whole_vectors("embedding").alias("x")).where("x is not null"),
+                       "whole-vectors")
+    model = whitening.fit_whitening(rows, "x", components=32)
+    schema = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    if model is None:
+        return spark.createDataFrame([], schema)
+    error = whitening.identity_error(rows, "x", model)
+    explained = F.array(*[F.lit(float(v / model.total) if model.total else 0.0) for v in model.variances])
+    found = whitening.whiten_vectors(rows, "x", model).select(
+        "vec_id", F.col("deviation").cast("long").alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+    return found.select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"),
+                        "deviation", "whitened", F.get(explained, F.col("place")).alias("explained"),
+                        F.lit(error).alias("identity_error"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is a good one, learned from preferences between
+    the labelled ones of three quarters of the documents."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    labels = read_table(spark, folder, "labels").select("doc_id", "quality").where(~_held_out(4, 2))
+    model = quality.fit_on_sample(docs, labels)
+    return quality.score_quality(docs, model, quality.share_of_bad(labels), cut=0.7).select(
+        "doc_id", _held_out(4, 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))

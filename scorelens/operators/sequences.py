@@ -1,158 +1,120 @@
-"""Ordered neighbours and positions within a key, without putting a whole
-key in one task.
-
-A window partitioned by the key would hold all of a key's rows in one task.
-Instead rows are range-partitioned on (key, order...), so a key with very
-many rows spans several consecutive partitions of bounded size.  One pass
-over each partition (Arrow batches, vectorized) summarizes it -- its first
-and last key, its last row, how many rows its last key has -- giving one row
-per partition.  A single small task turns those summaries into what each
-partition needs from the ones before it (the preceding row, and how many
-rows of its first key came earlier), which is broadcast back for a second
-in-order pass.  The range-partitioned rows are checkpointed once so both
-passes see the same partitions.
+"""Ordered neighbours within a key, also where one key holds very many rows.
+
+A window partitioned by the key sorts all of a key's rows in one task.  That is
+right for nearly every key.  The few with more rows than a task should sort are
+cut into slices of time, each slice is a window of its own, and what it needs
+from the slices before it -- one row per slice -- is joined back.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from scorelens.operators.staging import stage
+from scorelens.operators.staging import broadcast_if_small, stage
+
+# Rows of one key that a single task sorts at most, about.
+MAX_KEY_ROWS = 2_000_000
+
+SLICE = "_slice"
+
+
+def _same(left: Column, right: Column) -> Column:
+    return left.eqNullSafe(right)
+
 
+def sliced(df: DataFrame, key: str, time: str, max_rows: int | None = None,
+           counted: DataFrame | None = None) -> tuple[DataFrame, bool]:
+    """`df` with the slice of its key's time in which each row lies, and whether
+    any key has more than one.
 
-def _same(a, b) -> bool:
-    """Key equality with NULL equal to NULL, as in a window partition."""
-    if pd.isna(a) and pd.isna(b):
-        return True
-    if pd.isna(a) or pd.isna(b):
-        return False
-    return a == b
+    A slice holds about `max_rows` rows; rows of one moment stay together.
+    `counted` is a table that is cheaper to count than `df` and has at least as
+    many rows of every key."""
+    max_rows = max_rows or MAX_KEY_ROWS
+    sizes = (df if counted is None else counted).groupBy(F.col(key).alias("_hot")).agg(F.count("*").alias("_n"))
+    hot = stage(sizes.where(F.col("_n") > max_rows))
+    largest = hot.agg(F.max("_n")).first()[0]
+    if largest is None:
+        return df.withColumn(SLICE, F.lit(0)), False
+    n = -(-largest // max_rows)
+    rows = df.select(key, time).join(broadcast_if_small(hot, materialize=False), _same(F.col(key), F.col("_hot")))
+    cuts = rows.groupBy("_hot").agg(
+        F.array_distinct(F.percentile_approx(time, [i / n for i in range(1, n)], 100 * n)).alias("_cuts"))
+    before = F.size(F.filter("_cuts", lambda cut: cut < F.col(time)))
+    out = df.join(broadcast_if_small(cuts), _same(F.col(key), F.col("_hot")), "left")
+    return out.withColumn(SLICE, F.when(F.col("_cuts").isNotNull(), before).otherwise(0)).drop("_hot", "_cuts"), True
 
 
-def _keys_equal(left: pd.Series, right: pd.Series) -> pd.Series:
-    return (left == right) | (left.isna() & right.isna())
+def _with_earlier(df: DataFrame, key: str, summary: dict[str, Column], earlier: dict[str, Column]) -> DataFrame:
+    """Add what the slices before each row's say: `summary` aggregates a slice,
+    `earlier` combines the summaries of the slices before one."""
+    slices = df.groupBy(F.col(key).alias("_k"), F.col(SLICE).alias("_s")).agg(
+        *[c.alias(name) for name, c in summary.items()])
+    w = Window.partitionBy("_k").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
+    seen = slices.select("_k", "_s", *[c.over(w).alias(name) for name, c in earlier.items()]).where("_s > 0")
+    return df.join(broadcast_if_small(seen), _same(F.col(key), F.col("_k")) & (F.col(SLICE) == F.col("_s")),
+                   "left").drop("_k", "_s")
 
 
 def sequence_context(df: DataFrame, key: str, order: Sequence[str], carry: Sequence[str] = (),
-                     position: str | None = None, partitions: int | None = None) -> DataFrame:
+                     position: str | None = None, max_rows: int | None = None,
+                     counted: DataFrame | None = None) -> DataFrame:
     """Add, per row, `prev_<c>` for each column c of `carry` (its value in the
     row just before among rows with the same `key`, ordered by `order`,
     which must make the order total; NULL for a key's first row) and, when
     `position` names a column, the row's 1-based place in its key's order.
-    NULL keys form one group."""
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort_cols = [key, *order]
-    names = [f.name for f in df.schema.fields]
-    ranked = stage(df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
-                     .withColumn("_pid", F.spark_partition_id()))
-    key_type = df.schema[key].dataType
-    carry_fields = [T.StructField(c, df.schema[c].dataType, True) for c in carry]
-    summary_schema = T.StructType([
-        T.StructField("_pid", T.IntegerType()), T.StructField("first_key", key_type),
-        T.StructField("last_key", key_type), T.StructField("n_rows", T.LongType()),
-        T.StructField("n_last", T.LongType()), *carry_fields])
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        first = last = None
-        n_rows = n_last = 0
-        last_vals: list = []
-        pid = None
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            pid = int(pdf["_pid"].iloc[0])
-            keys = pdf[key]
-            if first is None:
-                first = (keys.iloc[0],)
-            tail_key = keys.iloc[-1]
-            in_tail = int(_keys_equal(keys, pd.Series([tail_key] * len(keys),
-                                                      index=keys.index)).sum())
-            if last is not None and _same(last[0], tail_key) and in_tail == len(pdf):
-                n_last += in_tail
-            else:
-                n_last = in_tail
-            last = (tail_key,)
-            n_rows += len(pdf)
-            last_vals = [pdf[c].iloc[-1] for c in carry]
-        if pid is not None:
-            row = {"_pid": [pid], "first_key": [first[0]], "last_key": [last[0]],
-                   "n_rows": [n_rows], "n_last": [n_last]}
-            row.update({c: [v] for c, v in zip(carry, last_vals)})
-            yield pd.DataFrame(row)
-
-    boundary_fields = [
-        T.StructField("_pid", T.IntegerType()), T.StructField("_b_present", T.BooleanType()),
-        T.StructField("_b_key", key_type), T.StructField("_b_carry_n", T.LongType()),
-        *[T.StructField(f"_b_{c}", df.schema[c].dataType, True) for c in carry]]
-
-    def link(pdf: pd.DataFrame) -> pd.DataFrame:
-        # One row per non-empty partition, in partition order.
-        pdf = pdf.sort_values("_pid")
-        out = []
-        present, prev_key, prev_vals, run = False, None, [None] * len(carry), 0
-        for r in pdf.to_dict("records"):
-            carried = run if present and _same(r["first_key"], prev_key) else 0
-            out.append({"_pid": r["_pid"], "_b_present": present, "_b_key": prev_key,
-                        "_b_carry_n": carried,
-                        **{f"_b_{c}": v for c, v in zip(carry, prev_vals)}})
-            whole = _same(r["first_key"], r["last_key"]) and r["n_last"] == r["n_rows"]
-            run = carried + r["n_rows"] if whole and carried else r["n_last"]
-            present, prev_key, prev_vals = True, r["last_key"], [r[c] for c in carry]
-        return pd.DataFrame(out, columns=[f.name for f in boundary_fields])
-
-    summaries = ranked.select(*names, "_pid").mapInPandas(summarize, summary_schema)
-    boundary = summaries.groupBy().applyInPandas(link, T.StructType(boundary_fields))
-    rows = (ranked.join(F.broadcast(boundary), "_pid", "left")
-                  .sortWithinPartitions(*sort_cols))
-    out_fields = list(df.schema.fields) + [
-        T.StructField(f"prev_{c}", df.schema[c].dataType, True) for c in carry]
-    if position:
-        out_fields.append(T.StructField(position, T.LongType(), False))
-    out_schema = T.StructType(out_fields)
-
-    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = None  # (present, key, carry values, rows of key so far)
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            if held is None:
-                b = pdf.iloc[0]
-                present = bool(b["_b_present"]) if pd.notna(b["_b_present"]) else False
-                carried = int(b["_b_carry_n"]) if pd.notna(b["_b_carry_n"]) else 0
-                held = (present, b["_b_key"], [b[f"_b_{c}"] for c in carry], carried)
-            keys = pdf[key].astype(object)
-            prev_key = pd.Series([held[1], *keys.iloc[:-1]], index=pdf.index, dtype=object)
-            flags = pd.Series([held[0]] + [True] * (len(pdf) - 1), index=pdf.index)
-            same = flags & _keys_equal(prev_key, keys)
-            out = pdf[names].copy()
-            for i, c in enumerate(carry):
-                vals = pdf[c].astype(object)
-                shifted = pd.Series([held[2][i], *vals.iloc[:-1]], index=pdf.index, dtype=object)
-                out[f"prev_{c}"] = shifted.where(same, None)
-            # Rows since the last change of key; the first run continues the
-            # count carried in from earlier batches or partitions.
-            run_id = (~same).cumsum()
-            local = run_id.groupby(run_id).cumcount() + 1
-            first_run = run_id == 0
-            if position:
-                out[position] = (local + first_run * held[3]).astype("int64")
-            tail_n = int(local.iloc[-1]) + (held[3] if bool(first_run.iloc[-1]) else 0)
-            last_row = pdf.iloc[-1]
-            held = (True, last_row[key], [last_row[c] for c in carry], tail_n)
-            yield out
-
-    return rows.mapInPandas(walk, out_schema)
-
-
-def previous_in_sequence(df: DataFrame, key: str, order: Sequence[str],
-                         carry: Sequence[str], partitions: int | None = None) -> DataFrame:
+    NULL keys form one group.  `order` starts with a time or number; see
+    `sliced` for the rest."""
+    rows, several = sliced(df, key, order[0], max_rows, counted)
+    w = Window.partitionBy(key, SLICE).orderBy(*order)
+    values = F.struct(*carry, F.lit(True).alias("_any"))
+    previous, place = F.lag(values).over(w), F.row_number().over(w).cast("bigint")
+    if several:
+        rows = _with_earlier(rows, key, {"_last": F.max_by(values, F.struct(*order)), "_n": F.count("*")},
+                             {"_last": F.last("_last"), "_before": F.sum("_n")})
+        previous = F.coalesce(previous, F.col("_last"))
+        place = place + F.coalesce("_before", F.lit(0))
+    out = rows.withColumns({"_prev": previous, **({position: place} if position else {})})
+    return out.select(*df.columns, *[F.col(f"_prev.{c}").alias(f"prev_{c}") for c in carry],
+                      *([position] if position else []))
+
+
+def previous_in_sequence(df: DataFrame, key: str, order: Sequence[str], carry: Sequence[str],
+                         max_rows: int | None = None, counted: DataFrame | None = None) -> DataFrame:
     """Add `prev_<c>` for each column c of `carry`: its value in the row just
     before this one among rows with the same `key`, ordered by `order`; NULL
     for a key's first row (see sequence_context)."""
-    return sequence_context(df, key, order, carry, None, partitions)
+    return sequence_context(df, key, order, carry, None, max_rows, counted)
+
+
+def as_of_join(left: DataFrame, right: DataFrame, on: Sequence[str], left_time: str, right_time: str,
+               columns: Sequence[str], max_rows: int | None = None) -> DataFrame:
+    """Add to each row of `left` the `columns` of the latest row of `right` with
+    the same keys whose time is not after the row's own; NULL without one.
+
+    Of several rows of one time, the one with the largest `columns`, compared in
+    order, counts, so repeated rows change nothing.  Rows with a NULL key or
+    time match nothing.  Both tables are merged in the order of time and the
+    last value seen is carried on; nothing is paired that does not match, and a
+    key with very many rows is cut into slices (see `sliced`)."""
+    if clash := set(columns) & set(left.columns):
+        raise ValueError(f"columns in both tables: {sorted(clash)}")
+    kind = right.schema[right_time].dataType
+    key = F.struct(*on).alias("_key")
+    found = F.struct(*columns)
+    marks = right.dropna(subset=[*on, right_time]).groupBy(key, F.col(right_time).alias("_at")).agg(
+        F.max(found).alias("_found"))
+    rows = left.select(key, F.col(left_time).cast(kind).alias("_at"), F.struct(*left.columns).alias("_row"))
+    merged, several = sliced(marks.unionByName(rows, allowMissingColumns=True), "_key", "_at", max_rows)
+    order = [F.col("_at"), F.col("_row").isNotNull()]
+    w = Window.partitionBy("_key", SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    latest = F.last("_found", ignorenulls=True).over(w)
+    if several:
+        last = F.max_by("_found", F.when(F.col("_found").isNotNull(), F.col("_at")))
+        merged = _with_earlier(merged, "_key", {"_last": last}, {"_earlier": F.last("_last", ignorenulls=True)})
+        latest = F.coalesce(latest, F.col("_earlier"))
+    matched = merged.withColumn("_latest", latest).where("_row is not null")
+    return matched.select("_row.*", *[F.col(f"_latest.{c}").alias(c) for c in columns])

@@ -16,6 +16,11 @@ from scorelens.sources.tables import read_table
 SCORES = ["math_score", "reading_score", "writing_score"]
 
 
+def _students(spark: SparkSession, folder: str) -> DataFrame:
+    """The student of every stored row, from a single column."""
+    return exam_table(spark, folder).select("student_id")
+
+
 def student_progress(spark: SparkSession, folder: str) -> DataFrame:
     """For each sitting, the change in the student's average score since the
     student's previous sitting (ordered by sat_at, then sitting_id).  The
@@ -25,7 +30,7 @@ def student_progress(spark: SparkSession, folder: str) -> DataFrame:
     df = composite_score(sittings(spark, folder, ["student_id", "sat_at", *SCORES])).select(
         "sitting_id", "student_id", "sat_at", "average")
     out = previous_in_sequence(df, "student_id", ["sat_at", "sitting_id"],
-                               ["sitting_id", "average"])
+                               ["sitting_id", "average"], counted=_students(spark, folder))
     return out.select("sitting_id", "student_id", "sat_at", "average", "prev_sitting_id",
                       (F.col("average") - F.col("prev_average")).alias("change"))
 
@@ -107,7 +112,8 @@ def grade_transitions(spark: SparkSession, folder: str) -> DataFrame:
     The previous sitting comes from the skew-safe sequence operator; grades
     come from the band list broadcast after a size check."""
     df = sittings(spark, folder, ["student_id", "sat_at", "math_score"])
-    pairs = previous_in_sequence(df, "student_id", ["sat_at", "sitting_id"], ["math_score"])
+    pairs = previous_in_sequence(df, "student_id", ["sat_at", "sitting_id"], ["math_score"],
+                                 counted=_students(spark, folder))
     pairs = pairs.where(F.col("math_score").isNotNull() & F.col("prev_math_score").isNotNull())
     bands = read_table(spark, folder, "grade_bands").where(F.col("scheme") == "default")
     graded = assign_grades(
@@ -146,7 +152,7 @@ def repeat_sitter_gain(spark: SparkSession, folder: str) -> DataFrame:
     df = composite_score(sittings(spark, folder, ["student_id", "sat_at", *SCORES])).select(
         "sitting_id", "student_id", "sat_at", "average")
     seq = sequence_context(df, "student_id", ["sat_at", "sitting_id"], ["average"],
-                           position="seq_no")
+                           position="seq_no", counted=_students(spark, folder))
     pairs = seq.where(F.col("average").isNotNull() & F.col("prev_average").isNotNull())
     bucket = (F.when(F.col("seq_no") >= 4, F.lit("3+"))
                .otherwise((F.col("seq_no") - 1).cast("string")))
@@ -179,7 +185,8 @@ def school_value_added(spark: SparkSession, folder: str) -> DataFrame:
     df = composite_score(sittings(spark, folder, ["student_id", "school_code", "sat_at",
                                                   *SCORES])).select(
         "sitting_id", "student_id", "school_code", "sat_at", "average")
-    seq = previous_in_sequence(df, "student_id", ["sat_at", "sitting_id"], ["average"])
+    seq = previous_in_sequence(df, "student_id", ["sat_at", "sitting_id"], ["average"],
+                               counted=_students(spark, folder))
     pairs = seq.where(F.col("average").isNotNull() & F.col("prev_average").isNotNull()).select(
         "school_code", (F.col("average") - F.col("prev_average")).alias("change"))
     network = pairs.select(F.avg("change")).scalar()

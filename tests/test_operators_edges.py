@@ -76,9 +76,9 @@ def test_ranks_with_ties_and_nulls(edge):
 
 def test_ranks_take_the_shuffle_path_past_the_broadcast_bound(edge, monkeypatch):
     from scorelens.operators import staging
-    monkeypatch.setattr(staging, "BROADCAST_MAX_ROWS", 0)
+    monkeypatch.setattr(staging, "BROADCAST_MAX_BYTES", 0)
     monkeypatch.setattr(ranking, "broadcast_if_small",
-                        lambda df, max_rows=0: staging.broadcast_if_small(df, 0))
+                        lambda df: staging.broadcast_if_small(df, 0))
     out = ranking.rank_rows(edge, "math_score")
     assert _by_id(out, "rank") == {1: 1, 2: 1, 3: 4, 4: 5, 5: None, 6: 6, 7: 3, 8: None}
 

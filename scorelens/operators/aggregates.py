@@ -92,10 +92,17 @@ def pass_rate(df: DataFrame, subjects: Sequence[str] = SUBJECTS,
         "pass_rate", F.try_divide(F.col("n_passed").cast("double"), F.col("n_scored")))
 
 
+def _every_subject(agg: DataFrame, subjects: Sequence[str]) -> DataFrame:
+    """Add a row of NULLs for each subject that `agg` lacks."""
+    listed = agg.sparkSession.createDataFrame([(s,) for s in subjects], "subject string")
+    return listed.join(agg, "subject", "left")
+
+
 def score_quantiles(df: DataFrame, probs: Sequence[float] = (0.25, 0.5, 0.75),
                     subjects: Sequence[str] = SUBJECTS, by: Sequence[str] = (),
                     names: Sequence[str] | None = None) -> DataFrame:
-    """Exact, linearly interpolated quantiles per group and subject.
+    """Exact, linearly interpolated quantiles per group and subject; without
+    groups every subject has its row, even if there are no sittings.
 
     Computed by Spark's `percentile` over the frequency table, weighting each
     distinct score by its count, so the aggregation buffer holds one entry
@@ -106,6 +113,8 @@ def score_quantiles(df: DataFrame, probs: Sequence[float] = (0.25, 0.5, 0.75),
     freq = score_frequencies(df, by, subjects)
     agg = freq.groupBy(*by, "subject").agg(
         F.percentile(F.col("score"), list(probs), F.col("n")).alias("_q"))
+    if not by:
+        agg = _every_subject(agg, subjects)
     return agg.select(*by, "subject",
                       *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
@@ -146,7 +155,8 @@ def subtotals(df: DataFrame, keys: Sequence[str], measures: Sequence[Column],
     """Aggregates with subtotals by rollup, cube or explicit grouping sets.
     `grouping_id` (bit i set when keys[i] is rolled up) tells a subtotal row
     from a real NULL group.  One scan feeds an Expand, so every grouping
-    shares one shuffle."""
+    shares one shuffle.  A grand total that is asked for is there even without
+    rows, for which Spark itself gives none."""
     gid = F.grouping_id(*keys).cast("bigint").alias("grouping_id")
     if mode == "rollup":
         grouped = df.rollup(*keys)
@@ -158,7 +168,18 @@ def subtotals(df: DataFrame, keys: Sequence[str], measures: Sequence[Column],
         grouped = df.groupingSets([[F.col(k) for k in s] for s in sets], *keys)
     else:
         raise ValueError(f"unknown mode {mode!r}")
-    return grouped.agg(gid, *measures)
+    out = grouped.agg(gid, *measures)
+    if mode == "sets" and [] not in [list(s) for s in sets]:
+        return out
+    nothing = df.where(F.lit(False)).agg(*measures).select(
+        *[F.lit(None).cast(df.schema[k].dataType).alias(k) for k in keys],
+        F.lit((1 << len(keys)) - 1).cast("bigint").alias("grouping_id"), "*")
+    same = F.col("o.grouping_id") == F.col("t.grouping_id")
+    for k in keys:
+        same = same & F.col(f"o.{k}").eqNullSafe(F.col(f"t.{k}"))
+    both = out.alias("o").join(nothing.alias("t"), same, "full_outer")
+    found = F.col("o.grouping_id").isNotNull()
+    return both.select(*[F.when(found, F.col(f"o.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in out.columns])
 
 
 def crosstab(df: DataFrame, row: str, column: str, values: Sequence[str],
@@ -183,7 +204,8 @@ def group_gap(df: DataFrame, attribute: str, a: str, b: str,
               subjects: Sequence[str] = SUBJECTS, by: Sequence[str] = ()) -> DataFrame:
     """Per group and subject: size and mean of cohorts `a` and `b` of
     `attribute` and mean_a - mean_b.  One aggregation computes both
-    cohorts."""
+    cohorts.  Without groups every subject has its row, even if there are no
+    sittings."""
     long = scores_long(df.select(*by, attribute, *[score_column(s) for s in subjects]),
                        [*by, attribute], subjects)
     in_a = F.col(attribute) == a
@@ -193,6 +215,8 @@ def group_gap(df: DataFrame, attribute: str, a: str, b: str,
         F.avg(F.when(in_a, F.col("score"))).alias("mean_a"),
         F.count(F.when(in_b, F.col("score"))).alias("n_b"),
         F.avg(F.when(in_b, F.col("score"))).alias("mean_b"))
+    if not by:
+        agg = _every_subject(agg, subjects).fillna(0, ["n_a", "n_b"])
     return agg.withColumn("gap", F.col("mean_a") - F.col("mean_b"))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from scorelens.operators import cohorts, joins
 from scorelens.operators.prepare import composite_score
+from scorelens.operators.sequences import as_of_join
 from scorelens.plans.common import exam_table, sittings
 from scorelens.sources.tables import read_table
 
@@ -147,7 +148,7 @@ def program_effect(spark: SparkSession, folder: str) -> DataFrame:
         F.avg(F.when(before, F.col("average"))).alias("mean_before"),
         F.count(F.when(~before, True)).alias("n_after"),
         F.avg(F.when(~before, F.col("average"))).alias("mean_after"))
-    programs = first.select("program").distinct()
+    programs = read_table(spark, folder, "program_rosters").select("program").distinct()
     out = programs.join(out, "program", "left").select(
         "program", F.coalesce("n_before", F.lit(0)).alias("n_before"), "mean_before",
         F.coalesce("n_after", F.lit(0)).alias("n_after"), "mean_after")
@@ -169,7 +170,7 @@ WITH f AS (SELECT program, student_id, min(enrolled_on) AS enrolled FROM program
                   count(CASE WHEN NOT before THEN 1 END)::BIGINT AS n_after,
                   avg(CASE WHEN NOT before THEN average END)::DOUBLE AS mean_after
            FROM j GROUP BY program),
-     p AS (SELECT DISTINCT program FROM f)
+     p AS (SELECT DISTINCT program FROM program_rosters)
 SELECT p.program, coalesce(n_before, 0)::BIGINT AS n_before, mean_before,
        coalesce(n_after, 0)::BIGINT AS n_after, mean_after, mean_after - mean_before AS diff
 FROM p LEFT JOIN g USING (program)
@@ -214,3 +215,35 @@ SELECT e.program, e.status, count(*)::BIGINT AS n_students, count(p.n)::BIGINT A
 FROM e LEFT JOIN p USING (student_id)
 GROUP BY e.program, e.status
 """
+
+
+def programs_at_sitting(spark: SparkSession, folder: str) -> DataFrame:
+    """For every sitting, the support programs that the student had joined by
+    that day, with the latest enrolment and its status; one row with NULLs if
+    there is none.
+
+    A student's first enrolment in each program decides which programs count,
+    and an as-of join finds the enrolment in force, so no sitting is paired with
+    enrolments that don't apply to it."""
+    roster = read_table(spark, folder, "program_rosters").where("student_id is not null").select(
+        "program", "student_id", "enrolled_on", "status")
+    joined = roster.groupBy(F.col("student_id").alias("_student"), "program").agg(
+        F.min("enrolled_on").alias("_since"))
+    sat = sittings(spark, folder, ["student_id", "sat_at"]).withColumn("_day", F.to_date("sat_at"))
+    rows = sat.join(joined, (F.col("student_id") == F.col("_student")) & (F.col("_since") <= F.col("_day")), "left")
+    found = as_of_join(rows.select("sitting_id", "program", "student_id", "sat_at", "_day"), roster,
+                       ["student_id", "program"], "_day", "enrolled_on", ["enrolled_on", "status"])
+    return found.select("sitting_id", "program", "student_id", "sat_at", "enrolled_on", "status",
+                        F.date_diff("_day", "enrolled_on").alias("days_since"))
+
+
+PROGRAMS_AT_SITTING_SQL = """
+WITH s AS (SELECT DISTINCT sitting_id, student_id, sat_at FROM exam_scores),
+     e AS (SELECT s.sitting_id, r.program, r.enrolled_on, r.status
+           FROM s JOIN program_rosters r ON r.student_id = s.student_id AND r.enrolled_on <= s.sat_at::DATE
+           QUALIFY row_number() OVER (PARTITION BY s.sitting_id, r.program
+                                      ORDER BY r.enrolled_on DESC, r.status DESC) = 1)
+SELECT s.sitting_id, program, student_id, sat_at, enrolled_on, status,
+       (s.sat_at::DATE - enrolled_on)::INT AS days_since
+FROM s LEFT JOIN e ON s.sitting_id = e.sitting_id
+"""

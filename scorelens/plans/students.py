@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorelens.operators.joins import assign_grades, attach_lookup
-from scorelens.operators.prepare import composite_score, sitting_fails
+from scorelens.operators.prepare import composite_score, scores_long, sitting_fails
 from scorelens.operators.ranking import top_k
 from scorelens.operators.sequences import previous_in_sequence, sequence_context
 from scorelens.plans.common import exam_table, sittings, sql_clean
@@ -250,3 +250,45 @@ FROM m JOIN t ON m.term = t.term
 LEFT JOIN m n ON n.student_id = m.student_id AND n.term = next_term
 GROUP BY m.term, m.student_group, next_term
 """
+
+
+def growth_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """How a student's progress compares with that of the students who started
+    from the same score: per sitting and subject, the percentile of the score
+    among the sittings of the term with the same previous score.
+
+    Percentiles are worked out on a row per term, subject, previous score and
+    score, so a common starting score costs no more than a rare one."""
+    def long(rows: DataFrame, columns: list[str]) -> DataFrame:
+        return scores_long(rows, columns).where("score is not null").withColumn(
+            "_who", F.struct("student_id", "subject"))
+
+    rows = long(sittings(spark, folder, ["student_id", "term", "sat_at", *SCORES]),
+                ["sitting_id", "student_id", "term", "sat_at"])
+    counted = long(exam_table(spark, folder).select("student_id", *SCORES), ["student_id"])
+    pairs = previous_in_sequence(rows, "_who", ["sat_at", "sitting_id"], ["score"], counted=counted)
+    pairs = pairs.where("prev_score is not null")
+    start = ["term", "subject", "prev_score"]
+    counts = pairs.groupBy(*start, "score").agg(F.count("*").alias("_n"))
+    group = Window.partitionBy(*start)
+    upto = F.sum("_n").over(group.orderBy("score"))
+    ranks = counts.withColumns({"n_peers": F.sum("_n").over(group), "_upto": upto}).select(
+        *start, "score", "n_peers", (50.0 * (2 * F.col("_upto") - F.col("_n")) / F.col("n_peers")).alias("growth_percentile"))
+    return attach_lookup(pairs, ranks, [*start, "score"], materialize=True).select(
+        "sitting_id", "subject", "student_id", "term", F.col("prev_score").alias("previous_score"), "score",
+        "n_peers", "growth_percentile")
+
+
+GROWTH_PERCENTILES_SQL = """
+WITH s AS (SELECT DISTINCT sitting_id, student_id, term, sat_at, math_score AS math, reading_score AS reading,
+                  writing_score AS writing FROM exam_scores),
+     l AS (UNPIVOT s ON math, reading, writing INTO NAME subject VALUE score),
+     p AS (SELECT *, lag(score) OVER (PARTITION BY student_id, subject ORDER BY sat_at, sitting_id) AS previous_score
+           FROM l)
+SELECT sitting_id, subject, student_id, term, previous_score, score, count(*) OVER g AS n_peers,
+       100 * ((rank() OVER o - 1) + count(*) OVER e / 2) / count(*) OVER g AS growth_percentile
+FROM p WHERE previous_score IS NOT NULL
+WINDOW g AS (PARTITION BY term, subject, previous_score),
+       o AS (PARTITION BY term, subject, previous_score ORDER BY score),
+       e AS (PARTITION BY term, subject, previous_score, score)
+"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from scorelens.functions.scores import SUBJECTS
 from scorelens.operators import uploads as up
 from scorelens.operators.prepare import one_per_sitting, validate_scores as _validate
+from scorelens.operators.spans import overlap_join
 from scorelens.plans.common import exam_table
 from scorelens.session import work_dir
 from scorelens.sources.sinks import current_version, write_new_version, write_partitioned
@@ -331,3 +332,37 @@ SELECT sitting_id, (row_number() OVER w)::INT AS version, math_score, reading_sc
        received_at AS valid_from, lead(received_at) OVER w AS valid_to
 FROM c WHERE NOT same WINDOW w AS (PARTITION BY sitting_id ORDER BY received_at NULLS FIRST)
 """
+
+
+def outdated_scores_in_use(spark: SparkSession, folder: str) -> DataFrame:
+    """Versions of scores that were in force during an exam window and replaced
+    later, with the scores that apply now.  A version that spans several windows
+    appears in each.
+
+    Versions and windows meet in an overlap join; a window ends just after its
+    latest sitting."""
+    versions = score_history(spark, folder)
+    stored = one_per_sitting(exam_table(spark, folder).select("sitting_id", "sat_at"))
+    now = versions.where("valid_to is null").select(
+        "sitting_id", *[F.col(c).alias(c.replace("_score", "_now")) for c in SCORES])
+    replaced = (versions.where("valid_to is not null").join(now, "sitting_id").join(stored, "sitting_id", "left")
+                .withColumn("_start", F.coalesce("valid_from", "sat_at")).drop("sat_at"))
+    after = F.timestamp_add("MICROSECOND", F.lit(1), F.max("sat_at"))
+    windows = exam_table(spark, folder).groupBy("term").agg(F.min("sat_at").alias("first"), after.alias("after"))
+    found = overlap_join(replaced, windows, ("_start", "valid_to"), ("first", "after"), days=120)
+    return found.select("right.term", *[f"left.{c}" for c in [
+        "sitting_id", "version", "valid_from", "valid_to", *SCORES, "math_now", "reading_now", "writing_now"]])
+
+
+OUTDATED_SCORES_IN_USE_SQL = f"""
+WITH h AS ({SCORE_HISTORY_SQL}),
+     s AS (SELECT DISTINCT sitting_id, sat_at FROM exam_scores),
+     n AS (SELECT sitting_id, math_score AS math_now, reading_score AS reading_now,
+                  writing_score AS writing_now FROM h WHERE valid_to IS NULL),
+     v AS (SELECT h.*, math_now, reading_now, writing_now, coalesce(valid_from, sat_at) AS since
+           FROM h JOIN n USING (sitting_id) LEFT JOIN s USING (sitting_id) WHERE valid_to IS NOT NULL),
+     t AS (SELECT term, min(sat_at) AS a, max(sat_at) AS b FROM exam_scores GROUP BY term)
+SELECT term, sitting_id, version, valid_from, valid_to, math_score, reading_score, writing_score,
+       math_now, reading_now, writing_now
+FROM v JOIN t ON since < valid_to AND since <= b AND valid_to > a
+"""

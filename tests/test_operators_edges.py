@@ -120,10 +120,22 @@ def test_histogram_counts_sum_to_valid_scores(edge):
     assert sum(r.n for r in h) == 6
 
 
-def test_rollup_of_empty_input_has_no_rows(edge):
-    out = agg.subtotals(edge.where(F.lit(False)), ["student_group", "gender"],
-                        [F.count("*").alias("n")], "rollup")
-    assert out.count() == 0
+@pytest.mark.parametrize("mode,sets", [("rollup", None), ("cube", None), ("sets", [["gender"], []])])
+def test_subtotals_of_no_rows_have_a_grand_total(edge, mode, sets):
+    measures = [F.count("*").alias("n"), F.avg("math_score").alias("mean")]
+    out = agg.subtotals(edge.where(F.lit(False)), ["student_group", "gender"], measures, mode, sets)
+    assert [tuple(r) for r in out.collect()] == [(None, None, 3, 0, None)]
+    assert out.columns == agg.subtotals(edge, ["student_group", "gender"], measures, mode, sets).columns
+    none = agg.subtotals(edge.where(F.lit(False)), ["gender"], measures, "sets", [["gender"]])
+    assert none.count() == 0
+
+
+def test_every_subject_has_a_row_without_sittings(edge):
+    empty = edge.where(F.lit(False))
+    assert sorted(map(tuple, agg.score_quantiles(empty).collect())) == [
+        (s, None, None, None) for s in ("math", "reading", "writing")]
+    gaps = agg.group_gap(empty, "test_prep", "completed", "none").collect()
+    assert sorted(map(tuple, gaps)) == [(s, 0, None, 0, None, None) for s in ("math", "reading", "writing")]
 
 
 def test_subtotals_tell_null_groups_from_totals(edge):

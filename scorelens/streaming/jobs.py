@@ -1,5 +1,6 @@
-"""The streaming jobs: upload counts, term pass rates, late-upload windows
-and merged-score ingestion."""
+"""The streaming jobs: upload counts and bursts, pass rates per term and over the
+last days, late-upload windows, matching of uploads with stored sittings, and
+merged-score ingestion."""
 
 from __future__ import annotations
 
@@ -9,31 +10,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scorelens.functions.scores import PASS_MARK, trim_ascii
 from scorelens.operators import uploads as up
-from scorelens.operators.prepare import scores_long
+from scorelens.operators.prepare import scores_long, validate_scores
 from scorelens.sources.sinks import write_new_version
 from scorelens.streaming.common import (
-    latest_rows, read_sink, start, stream_table,
+    as_instant, as_wall_clock, last_batch, latest_rows, read_sink, start, stream_table,
 )
 
 SCORES = ["math_score", "reading_score", "writing_score"]
 
 
-# Wall-clock times are TIMESTAMP_NTZ.  Event-time operators need a zoned
-# TIMESTAMP, so a wall-clock time is encoded as the instant with the same
-# reading in UTC and decoded the same way; neither step depends on the
-# session time zone.
-def _epoch() -> F.Column:
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
-def _as_instant(ntz: F.Column) -> F.Column:
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), ntz))
-
-
-def _as_wall_clock(instant: F.Column) -> F.Column:
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch())
-
-
 def _day(ts: str) -> F.Column:
     """Midnight starting the calendar day of a wall-clock time."""
     return F.to_date(F.col(ts)).cast("timestamp_ntz")
@@ -114,14 +99,14 @@ def late_uploads_stream(spark: SparkSession, folder: str, sink: str, checkpoint:
     operators), so a late file is dropped once the stream has moved on by a
     batch."""
     lines = stream_table(spark, folder, "score_uploads", max_files_per_trigger).select(
-        "upload_id", "line_no", _as_instant(F.col("received_at")).alias("received_at"))
+        "upload_id", "line_no", as_instant(F.col("received_at")).alias("received_at"))
     counted = (lines
                     .withWatermark("received_at", lateness)
                     .dropDuplicatesWithinWatermark(["upload_id", "line_no"])
                     .groupBy(F.window("received_at", "1 hour").alias("w"))
                     .agg(F.count("*").alias("n_lines"))
-                    .select(_as_wall_clock(F.col("w.start")).alias("window_start"),
-                            _as_wall_clock(F.col("w.end")).alias("window_end"),
+                    .select(as_wall_clock(F.col("w.start")).alias("window_start"),
+                            as_wall_clock(F.col("w.end")).alias("window_end"),
                             "n_lines"))
     return start(counted, sink, checkpoint, "update", once)
 
@@ -167,3 +152,104 @@ def publish_merged(spark: SparkSession, stored: DataFrame, sink: str, table_root
     table switch to it only once it is complete), with what later merges need to know.
     Returns its path."""
     return write_new_version(_merged(spark, stored, sink), table_root)
+
+
+# --- bursts of uploads ------------------------------------------------------
+
+BURST_SCHEMA = ("school string, burst_start timestamp_ntz, burst_end timestamp_ntz, n_lines bigint, "
+                "n_files bigint")
+
+
+def upload_bursts_stream(spark: SparkSession, folder: str, sink: str, checkpoint: str, pause_hours: int = 72,
+                         max_files_per_trigger: int | None = None, once: bool = True) -> StreamingQuery:
+    """Group each school's upload lines into bursts, parted by pauses of
+    `pause_hours` hours or more.
+
+    Bursts are session windows without a watermark, so a line that lands late can
+    still extend a burst or join two.  A joined burst replaces others, hence every
+    batch writes all bursts; there are few, as a burst holds whole files."""
+    received = as_instant(F.col("received_at"))
+    lines = stream_table(spark, folder, "score_uploads", max_files_per_trigger).select(
+        F.upper(trim_ascii(F.col("school_code"))).alias("school"), "upload_id", "line_no", received.alias("received"))
+    # A window ends a pause after its last line, and windows that touch are joined.
+    pause = f"{pause_hours * 3_600_000_000 - 1} microseconds"
+    bursts = (lines.dropDuplicates(["upload_id", "line_no"])
+              .groupBy("school", F.session_window("received", pause))
+              .agg(F.min("received").alias("first"), F.max("received").alias("last"), F.count("*").alias("n_lines"),
+                   F.size(F.collect_set("upload_id")).cast("bigint").alias("n_files"))
+              .select("school", as_wall_clock(F.col("first")).alias("burst_start"),
+                      as_wall_clock(F.col("last")).alias("burst_end"), "n_lines", "n_files"))
+    return start(bursts, sink, checkpoint, "complete", once)
+
+
+def upload_bursts(spark: SparkSession, sink: str) -> DataFrame:
+    return last_batch(read_sink(spark, sink, BURST_SCHEMA))
+
+
+# --- pass rates of the last seven days --------------------------------------
+
+ROLLING_SCHEMA = "day date, subject string, n_scored bigint, n_passed bigint"
+
+
+def rolling_pass_rate_stream(spark: SparkSession, folder: str, sink: str, checkpoint: str, days: int = 7,
+                             max_files_per_trigger: int | None = None, once: bool = True) -> StreamingQuery:
+    """Keep, for every day and subject, how many scores of the last `days` days
+    there are and how many pass.  Each sitting counts once, however late it
+    arrives, in the sliding windows of as many days."""
+    rows = stream_table(spark, folder, "exam_scores", max_files_per_trigger).select(
+        "sitting_id", as_instant(_day("sat_at")).alias("day"), *SCORES)
+    counts = (scores_long(rows.dropDuplicates(["sitting_id"]), ["day"])
+              .groupBy(F.window("day", f"{days} days", "1 day").alias("w"), "subject")
+              .agg(F.count("score").alias("n_scored"), F.count_if(F.col("score") >= PASS_MARK).alias("n_passed")))
+    last = F.date_sub(F.to_date(as_wall_clock(F.col("w.end"))), 1)
+    return start(counts.select(last.alias("day"), "subject", "n_scored", "n_passed"), sink, checkpoint, "update", once)
+
+
+def rolling_pass_rate(spark: SparkSession, sink: str) -> DataFrame:
+    counts = latest_rows(read_sink(spark, sink, ROLLING_SCHEMA), ["day", "subject"])
+    return counts.withColumn("pass_rate", F.try_divide(F.col("n_passed").cast("double"), F.col("n_scored")))
+
+
+# --- upload lines matched with the stored sittings --------------------------
+
+MATCH_SCHEMA = ("upload_id string, line_no int, sitting_id bigint, received_at timestamp_ntz, "
+                "loaded_at timestamp_ntz, n_changed int")
+
+
+def reconcile_stream(spark: SparkSession, folder: str, sink: str, checkpoint: str, days: int = 30,
+                     lateness: str | None = None, max_files_per_trigger: int | None = None,
+                     once: bool = True) -> StreamingQuery:
+    """Match upload lines with the stored sittings they report, loaded at most
+    `days` days before or after, while both tables arrive.
+
+    Every line is released unmatched as it arrives and once more when its sitting
+    is there.  Both sides are kept for as long as a match can come: for ever, or,
+    where nothing arrives more than `lateness` behind the latest rows, until the
+    watermark has passed them by `days` days."""
+    parsed = validate_scores(stream_table(spark, folder, "score_uploads", max_files_per_trigger),
+                             keep=["upload_id", "line_no", "sitting_id", "received_at"])
+    lines = parsed.drop("issues").withColumn("received", as_instant(F.col("received_at")))
+    stored = stream_table(spark, folder, "exam_scores", max_files_per_trigger).select(
+        F.col("sitting_id").alias("stored_id"), "loaded_at", as_instant(F.col("loaded_at")).alias("loaded"),
+        *[F.col(c).alias(f"stored_{c}") for c in SCORES])
+    timed = lines
+    if lateness:
+        timed, stored = lines.withWatermark("received", lateness), stored.withWatermark("loaded", lateness)
+    span = F.expr(f"INTERVAL {days} DAYS")
+    near = (F.col("loaded") >= F.col("received") - span) & (F.col("loaded") <= F.col("received") + span)
+    changed = sum((F.when(F.col(c).isNotNull() & ~F.col(c).eqNullSafe(F.col(f"stored_{c}")), 1).otherwise(0)
+                   for c in SCORES), F.lit(0))
+    key = ["upload_id", "line_no", "sitting_id", "received_at"]
+    matched = timed.join(stored, (F.col("sitting_id") == F.col("stored_id")) & near).select(
+        *key, "loaded_at", changed.cast("int").alias("n_changed"))
+    waiting = lines.select(*key, F.lit(None).cast("timestamp_ntz").alias("loaded_at"), F.lit(None).cast("int").alias("n_changed"))
+    return start(waiting.unionByName(matched), sink, checkpoint, "append", once)
+
+
+def reconciled_uploads(spark: SparkSession, sink: str) -> DataFrame:
+    """One row per line: what it changes in its sitting, or NULLs while there is
+    no match."""
+    rows = read_sink(spark, sink, MATCH_SCHEMA)
+    found = F.max(F.struct("loaded_at", "n_changed")).alias("_found")
+    return rows.groupBy("upload_id", "line_no", "sitting_id", "received_at").agg(found).select(
+        "upload_id", "line_no", "sitting_id", "received_at", "_found.*")

@@ -3,6 +3,8 @@ cost more than the answer needs."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from scorelens.functions.labels import clean_label
 from scorelens.operators import estimates
 from scorelens.operators.prepare import one_per_sitting, scores_long
 from scorelens.plans.common import exam_table, sittings
+from scorelens.session import work_dir
 
 SCORES = ["math_score", "reading_score", "writing_score"]
 
@@ -34,18 +37,26 @@ def approx_distinct_students(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_top_schools(spark: SparkSession, folder: str) -> DataFrame:
-    """Schools holding at least 2% of all sittings, with their sitting
+    """Schools holding at least 2% of all sittings, with estimated sitting
     counts.
 
-    Counts are exact here: copies are removed on (sitting, school) -- the
-    only columns shuffled -- and the per-school counts are a map-side
-    aggregate.  A school is kept at a share of 1.75%, halfway between the
-    2% it must reach and the 1.5% below which it must be left out, and the
-    total enters as a scalar subquery."""
+    Copies are removed on (sitting, school), the only columns shuffled.  A
+    frequent-items sketch then counts schools in bounded memory.  A school is
+    kept at a share of 1.75%, halfway between the 2% it must reach and the 1.5%
+    below which it must be left out."""
     per_sitting = one_per_sitting(exam_table(spark, folder).select("sitting_id", "school_code"))
-    counts = per_sitting.groupBy("school_code").agg(F.count("*").alias("n_sittings"))
-    total = counts.select(F.sum("n_sittings")).scalar()
-    return counts.where(F.col("n_sittings") >= F.lit(0.0175) * total)
+    return estimates.frequent_values(per_sitting, "school_code", 0.0175).withColumnRenamed("n", "n_sittings")
+
+
+def approx_common_students(spark: SparkSession, folder: str) -> DataFrame:
+    """About how many students any two exam windows have in common, from a
+    summary per window that is stored in the shared working folder.  Sittings
+    loaded later can be added to it (`operators.estimates.add_to_summaries`)."""
+    rows = exam_table(spark, folder).select("term", "student_id")
+    path = estimates.add_to_summaries(spark, f"{work_dir(spark)}/term-students-{uuid.uuid4().hex}", rows, "term",
+                                      "student_id")
+    return estimates.common_members(spark.read.parquet(path), "term").select(
+        F.col("a").alias("term_a"), F.col("b").alias("term_b"), "n_common")
 
 
 def stratified_sample(spark: SparkSession, folder: str, fraction: float = 0.01,

@@ -2,6 +2,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from scorelens.operators import estimates
 from scorelens.plans import estimates as p
 from scorelens.plans import sql_report
 from scorelens.plans.common import exam_table, sittings
@@ -74,3 +75,34 @@ def test_sql_parameters_are_bound_not_formatted(spark, sf001):
         {"label": "{x}"})
     row = out.collect()[0]
     assert row.label == "{x}" and row.n > 0
+
+
+def test_frequent_values_among_many(spark):
+    # Made-up codes: two common ones among 200,000 rare ones.
+    df = spark.range(300_000).select(F.when(F.col("id") % 10 == 0, F.lit("a")).when(F.col("id") % 10 == 1, F.lit("b"))
+                                     .otherwise(F.col("id").cast("string")).alias("code")).repartition(7)
+    got = {r.code: r.n for r in estimates.frequent_values(df, "code", 0.05, tracked=1000).collect()}
+    assert got.keys() == {"a", "b"} and all(abs(n - 30_000) <= 4 * 300 for n in got.values())
+    assert estimates.frequent_values(df.limit(0), "code", 0.05).count() == 0
+
+
+def test_common_students_within_two_percent(spark, sf01):
+    exact = {}
+    for r in exam_table(spark, sf01).groupBy("term").agg(F.collect_set("student_id").alias("s")).collect():
+        exact[r.term] = set(r.s)
+    got = {(r.term_a, r.term_b): r.n_common for r in p.approx_common_students(spark, sf01).collect()}
+    assert got.keys() == {(a, b) for a in exact for b in exact if a < b}
+    for (a, b), n in got.items():
+        assert abs(n - len(exact[a] & exact[b])) <= 0.02 * len(exact[a] | exact[b])
+
+
+def test_summaries_grow_with_later_rows_but_not_with_repeats(spark, scratch_dir):
+    rows = spark.range(90_000).select((F.col("id") % 3).cast("string").alias("g"), (F.col("id") % 40_000).alias("m"))
+    root = f"{scratch_dir}/summaries"
+    for part in (rows.where("m < 20000"), rows.where("m >= 10000"), rows):
+        path = estimates.add_to_summaries(spark, root, part, "g", "m", size=12)
+    stored = spark.read.parquet(path)
+    exact = {r.g: set(r.s) for r in rows.groupBy("g").agg(F.collect_set("m").alias("s")).collect()}
+    assert stored.agg(F.max(F.length("summary"))).first()[0] < 9 * 2 ** 13
+    for r in estimates.common_members(stored, "g").collect():
+        assert abs(r.n_common - len(exact[r.a] & exact[r.b])) <= 5 / 64 * len(exact[r.a] | exact[r.b])

@@ -36,6 +36,12 @@ def write_table(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def with_row_key(df: DataFrame, name: str) -> DataFrame:
+    """`df` with a number for each row in the column `name`.  The rows are
+    written, so they keep their numbers."""
+    return write_table(df.withColumn(name, F.monotonically_increasing_id()), "keyed")
+
+
 def small_table(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Mark a written table for broadcast if its rows take at most `max_bytes`
     as JSON text; a larger one is left to a shuffled join."""

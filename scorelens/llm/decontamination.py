@@ -1,15 +1,15 @@
 """Benchmark decontamination with a positional inverted index.
 
 A benchmark item is cut into windows of `window` consecutive words.  The index
-stores, for each window's rarest word, where that word stands in the corpus.
-Shifting such a posting by the word's offset gives the one place at which the
-window could begin; the posting's neighbouring words say whether the window's
-other words stand at their offsets too (a phrase match) or at least close by
-(a proximity match).
-
-Only the rarest words are indexed, so the index is far smaller than the corpus
-and frequent words cost nothing.  Everything is DataFrame operations, and a
-document's postings are never gathered in one place.
+lists where each of the benchmark's words stands in the corpus.  Less the word's
+offset in a window, a posting gives the place at which the window would begin.
+Where the lists of all its words, so adjusted, have a place in common, the window
+occurs (a phrase match); where they all come close, it nearly does (a proximity
+match).
+
+Lists are intersected from the rarest word on, so frequent words are looked up in
+few documents.  Everything is DataFrame operations on single postings; a document
+or its postings are never gathered in one place.
 """
 
 from __future__ import annotations
@@ -24,6 +24,9 @@ WINDOW = 13
 # The posting of a document's end: no word is empty.
 END = ""
 
+# Neighbouring places that proximity matches look through at once.
+CELL = 32
+
 _SEPARATORS = "".join(chr(c) for c in range(128) if not chr(c).isalnum())
 
 
@@ -43,62 +46,85 @@ def item_windows(items: DataFrame, window: int = WINDOW, id_col: str = "item_id"
             .select("item", F.slice("all", F.col("at"), F.lit(window)).alias("terms")).distinct())
 
 
-def word_frequencies(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """How often each `term` of `vocabulary` occurs in all of `docs`."""
-    return (docs.select(F.explode(words("text")).alias("term"))
-            .join(vocabulary, "term").groupBy("term").count())
+def build_index(docs: DataFrame, vocabulary: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """The postings (term, row, pos) of every word of `docs` that `vocabulary`
+    (term) lists.
+
+    `pos` counts words from 0.  Each document has one more posting, of its end,
+    whose `pos` is its number of words and which holds its `id`.  `row` tells
+    rows with equal ids apart; it is fixed because postings are written once."""
+    split = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
+                        F.array_append(words("text"), F.lit(END)).alias("all"))
+    each = split.select("row", "id", F.posexplode("all").alias("pos", "term"))
+    return write_table(each.join(vocabulary, "term").select(
+        "term", "row", "pos", F.when(F.col("term") == END, F.col("id")).alias("id")), "postings")
 
 
-def rarest_terms(windows: DataFrame, frequencies: DataFrame) -> DataFrame:
-    """Windows whose words all occur in the corpus, each with its rarest word
-    `term` and that word's `offset`; the first of equals.  One row per
-    distinct list of words, with the `items` that hold it."""
+def order_terms(windows: DataFrame, frequencies: DataFrame) -> DataFrame:
+    """(window, length, items, parts) for every distinct window whose words all
+    occur: `parts` are its words as (count, offset, term), the rarest first."""
     distinct = windows.groupBy("terms").agg(F.sort_array(F.collect_set("item")).alias("items"))
-    each = distinct.select("terms", "items", F.posexplode("terms").alias("offset", "term"))
-    counted = each.join(frequencies, "term", "left")
-    return (counted.groupBy("terms", "items")
-            .agg(F.min(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "offset", "term"))
-                 .alias("rarest"))
-            .where("rarest.count > 0")
-            .select("terms", "items", "rarest.term", "rarest.offset"))
-
-
-def build_index(docs: DataFrame, terms: DataFrame, reach: int, id_col: str = "doc_id") -> DataFrame:
-    """Postings (row, id, term, pos, first, around) of the given terms.
-
-    `pos` counts words from 0; `around` holds the words up to `reach` before
-    and after, from place `first` on.  Each document has one more posting, of
-    its end, whose `pos` is its number of words.  `row` tells rows with equal
-    ids apart; it is fixed because the postings are written once."""
-    split = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
-                        words("text").alias("all"))
-    each = split.select("row", "id", "all",
-                        F.posexplode(F.array_append("all", F.lit(END))).alias("pos", "term"))
-    first = F.greatest(F.lit(0), F.col("pos") - reach)
-    around = F.when(F.col("term") != END,
-                    F.slice("all", first + 1, F.col("pos") + reach + 1 - first))
-    return write_table(each.join(terms, "term").select(
-        "row", "id", "term", "pos", first.alias("first"), around.alias("around")), "postings")
+    distinct = write_table(distinct.withColumn("window", F.monotonically_increasing_id()), "distinct-windows")
+    each = distinct.select("window", F.posexplode("terms").alias("offset", "term")).join(frequencies, "term")
+    parts = each.groupBy("window").agg(F.sort_array(F.collect_list(F.struct("count", "offset", "term"))).alias("parts"))
+    return (distinct.join(parts, "window").withColumn("length", F.size("terms")).where(F.size("parts") == F.col("length"))
+            .select("window", "length", "items", "parts"))
+
+
+def intersect(places: DataFrame, index: DataFrame, parts: Column, slop: int) -> DataFrame:
+    """The `places` (window, row, start, length, exact) at which the postings of
+    all given `parts` fit too.
+
+    A posting fits if, less its word's offset, it gives the same start; with
+    `slop`, it may also lie anywhere in the stretch from `slop` words before the
+    window to `slop` words after.  `exact` stays true while all postings give the
+    same start."""
+    key = ["window", "row", "start", "length", "exact"]
+    wanted = places.select(*key, F.size(parts).alias("wanted"), F.explode(parts).alias("part")).select(
+        *key, "wanted", F.col("part.term").alias("term"), (F.col("start") + F.col("part.offset")).alias("own"))
+    # Postings meet in cells of neighbouring places.
+    cell = CELL if slop else 1
+    low = F.col("start") - slop if slop else F.col("own")
+    high = F.col("start") + F.col("length") + (slop - 1) if slop else F.col("own")
+    wanted = wanted.withColumns({"low": low, "high": high}).withColumn(
+        "cell", F.explode(F.sequence(F.floor(F.col("low") / cell), F.floor(F.col("high") / cell))))
+    postings = index.select("term", "row", "pos", F.floor(F.col("pos") / cell).alias("cell"))
+    found = wanted.join(postings, ["term", "row", "cell"]).where("pos between low and high")
+    fits = found.groupBy(*key, "wanted").agg(
+        F.count_distinct("own").alias("near"), F.count_if(F.col("pos") == F.col("own")).alias("same"))
+    return fits.where("near = wanted").select(
+        *key[:-1], (F.col("exact") & (F.col("same") == F.col("wanted"))).alias("exact"))
 
 
 def find_windows(index: DataFrame, windows: DataFrame, slop: int = 0) -> DataFrame:
-    """Matches (row, id, start, length, items, kind) of `windows` in `index`.
+    """Matches (row, start, length, items, kind) of `windows` in `index`.
 
     kind `phrase`: the window's words stand in a row from `start` on.  With
     `slop`, kind `proximity`: each of its words stands somewhere in the
-    document's stretch from `slop` words before to `slop` words after."""
-    found = index.join(windows, "term")
-    length = F.size("terms")
-    start = F.col("pos") - F.col("offset")
-    exact = (start >= 0) & (F.slice("around", start - F.col("first") + 1, length) == F.col("terms"))
-    exact = F.when(start >= 0, exact).otherwise(F.lit(False))
-    kind = F.when(exact, F.lit("phrase"))
-    if slop:
-        low = F.greatest(start - slop, F.col("first"))
-        near = F.slice("around", low - F.col("first") + 1, start + length + slop - low)
-        kind = kind.when(F.size(F.array_except("terms", near)) == 0, F.lit("proximity"))
-    return found.select("row", "id", start.alias("start"), length.alias("length"), "items",
-                        kind.alias("kind")).where("kind is not null")
+    document's stretch from `slop` words before to `slop` words after.
+
+    Lists are intersected from the rarest word on: the postings of each window's
+    rarest word give the places, those of the next rarest leave few, and only
+    documents that still have one are asked for the remaining words."""
+    known = small_table(windows)
+    rarest = known.select("window", "length", F.col("parts")[0].alias("part")).select(
+        "window", "length", "part.term", "part.offset")
+    places = index.join(rarest, "term").select(
+        "window", "row", (F.col("pos") - F.col("offset")).alias("start"), "length", F.lit(True).alias("exact"))
+    if not slop:
+        places = places.where("start >= 0")
+
+    def narrowed(places: DataFrame, first: int, count: int, listed: DataFrame) -> DataFrame:
+        asked = places.join(known.select("window", F.slice("parts", first, count).alias("parts")), "window")
+        settled = asked.where(F.size("parts") == 0).select(*places.columns)
+        return write_table(settled.unionByName(intersect(asked, listed, F.col("parts"), slop)), "places")
+
+    second = known.select(F.get("parts", F.lit(1))["term"].alias("term")).where("term is not null").distinct()
+    places = narrowed(places, 2, 1, index.join(small_table(write_table(second, "second-terms")), "term", "left_semi"))
+    rows = write_table(places.select("row").distinct(), "candidates")
+    places = narrowed(places, 3, 1 << 20, index.join(small_table(rows), "row", "left_semi"))
+    return places.join(known.select("window", "items"), "window").select(
+        "row", "start", "length", "items", F.when(F.col("exact"), "phrase").otherwise("proximity").alias("kind"))
 
 
 def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = WINDOW, slop: int = 0,
@@ -112,15 +138,13 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = WINDOW, s
     are ignored; repeated items count under each of their ids; rows with equal
     ids are judged one by one.  Other columns are not read."""
     windows = write_table(item_windows(items, window, item_col), "windows")
-    vocabulary = small_table(write_table(
-        windows.select(F.explode("terms").alias("term")).distinct(), "vocabulary"))
-    frequencies = write_table(word_frequencies(docs, vocabulary), "frequencies")
-    chosen = write_table(rarest_terms(windows, frequencies), "rarest")
     ends = docs.sparkSession.range(1).select(F.lit(END).alias("term"))
-    terms = write_table(chosen.select("term").distinct().union(ends), "terms")
-    index = build_index(docs, small_table(terms), window - 1 + slop, id_col)
+    vocabulary = write_table(windows.select(F.explode("terms").alias("term")).distinct().union(ends), "vocabulary")
+    index = build_index(docs, small_table(vocabulary), id_col)
+    frequencies = index.where(F.col("term") != END).groupBy("term").agg(F.count("*").alias("count"))
+    ordered = write_table(order_terms(windows, small_table(write_table(frequencies, "frequencies"))), "ordered-windows")
 
-    found = find_windows(index, small_table(chosen), slop)
+    found = find_windows(index, ordered, slop)
     # Windows that begin at one place collapse to the longest before a
     # document's matches meet, at most one per word of the document.
     exact = found.where("kind = 'phrase'")

@@ -1,12 +1,13 @@
-"""Language of documents by a linear-chain conditional random field.
+"""Languages within documents by a linear-chain conditional random field.
 
 Each word of a text is labelled with a language.  A word's features are its
 first and last characters, its character n-grams and, as a lexicon, the word
 itself; learned transitions say how readily a text switches language.  The
 forward-backward algorithm gives every word's probabilities in the light of its
 neighbours, so single words that several languages share follow their context,
-while longer stretches in another language keep their own labels.  A document's
-language is the one with the largest mean probability.
+while longer stretches in another language keep their own labels.  Neighbouring
+words with one label form a run; a document's language is the one that its runs
+are most certain of.
 """
 
 from __future__ import annotations
@@ -16,12 +17,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorelens.llm.common import fit_in_task, hashed_sample, text_slices, with_fields
 from scorelens.llm.subwords import Words, grams, split_words
-from scorelens.llm.text_arrays import mix
+from scorelens.llm.text_arrays import joined_bytes, mix
 
 BUCKETS = 1 << 16
 
@@ -33,6 +34,10 @@ MAX_TRAINING = 500
 
 UNKNOWN = "und"
 
+# Neighbouring words with one language: where they stand in the text, in
+# characters, how many they are, and the sum of their probabilities.
+RUNS = "array<struct<lang: string, start: int, end: int, n_words: int, certainty: double>>"
+
 
 def word_features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """(word, bucket) of each distinct word's features: n-grams, affixes (the
@@ -94,21 +99,33 @@ class LanguageModel:
         return np.stack([np.bincount(word, column[bucket], minlength=len(words.hashes))
                          for column in self.weights.T], axis=1)
 
-    def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
-        """Language and its mean probability for each text; `und` and 0 for one
-        without a letter."""
+    def runs(self, texts: pa.Array) -> pa.Array:
+        """For each text its runs (see RUNS); none for one without a letter."""
         words = split_words(texts, digits=False)
         count = np.diff(words.bounds)
-        mean = np.zeros((len(texts), len(self.labels)))
-        if len(words.of) and self.labels:
+        text = np.repeat(np.arange(len(texts)), count)
+        share = np.zeros((len(text), max(1, len(self.labels))))
+        if len(text) and self.labels:
             score = self.scores(words, word_features(words))[words.of]
             share, _ = forward_backward(score, self.switch, *chains(words.bounds))
-            some = count > 0
-            mean[some] = np.add.reduceat(share, words.bounds[:-1][some]) / count[some, None]
-        letters = self.has_letters(texts, count, words)
-        best = mean.argmax(axis=1) if self.labels else np.zeros(len(texts), int)
-        found = [self.labels[b] if ok and self.labels else UNKNOWN for b, ok in zip(best, letters)]
-        return found, np.where(letters, mean.max(axis=1, initial=0), 0.0).clip(0, 1)
+        label = share.argmax(axis=1)
+        first = np.ones(len(text), bool)
+        first[1:] = (label[1:] != label[:-1]) | (text[1:] != text[:-1])
+        starts = np.flatnonzero(first)
+        sure = np.add.reduceat(share.max(axis=1), starts) if len(starts) else np.zeros(0)
+        stops = np.append(starts[1:], len(text))[:len(starts)]
+        kept = self.has_letters(texts, count, words)[text[starts]] & bool(self.labels)
+        starts, stops, sure = starts[kept], stops[kept], sure[kept]
+        data, ends = joined_bytes(texts)
+        chars = np.append(0, np.cumsum(data & 0xC0 != 0x80))
+        before = chars[ends[text[starts]]]
+        fields = [pa.array([self.labels[x] for x in label[starts]], pa.string()),
+                  *[pa.array(x, pa.int32()) for x in (chars[words.starts[starts]] - before,
+                                                      chars[words.stops[stops - 1]] - before, stops - starts)],
+                  pa.array(sure)]
+        bounds = np.searchsorted(text[starts], np.arange(len(texts) + 1))
+        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.StructArray.from_arrays(
+            fields, ["lang", "start", "end", "n_words", "certainty"]))
 
     @staticmethod
     def has_letters(texts: pa.Array, count: np.ndarray, words: Words) -> np.ndarray:
@@ -177,13 +194,25 @@ def fit_on_sample(labelled: DataFrame, max_rows: int = MAX_TRAINING, id_col: str
 
 
 def label_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id") -> DataFrame:
-    """`id_col`, lang_pred and score (its mean probability over the words) of
-    every row of `docs`.  Only the text matters.  A null text and one without a
-    letter get `und` and 0; so does every text if the model knows no language."""
+    """`id_col` and `runs` (see RUNS) of every row of `docs`.  Only the text
+    matters.  A null text and one without a letter have no runs; nor has any text
+    if the model knows no language."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            found, score = model.predict(part["text"])
-            yield pa.RecordBatch.from_arrays([part[id_col], pa.array(found, pa.string()), pa.array(score)],
-                                             [id_col, "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([part[id_col], model.runs(part["text"])], [id_col, "runs"])
     docs = docs.select(id_col, "text")
-    return docs.mapInArrow(run, with_fields(docs.select(id_col).schema, "lang_pred string, score double"))
+    return docs.mapInArrow(run, with_fields(docs.select(id_col).schema, f"runs {RUNS}"))
+
+
+def main_language(runs: str = "runs") -> Column:
+    """(score, lang): the language with the largest certainty over all runs, as a
+    share of the words; 0 and `und` without runs."""
+    def total(chosen: Column, field: str) -> Column:
+        return F.aggregate(chosen, F.lit(0.0), lambda sum_, r: sum_ + r[field])
+
+    sums = F.transform(F.array_distinct(F.col(f"{runs}.lang")), lambda lang: F.struct(
+        total(F.filter(runs, lambda r: r["lang"] == lang), "certainty").alias("score"), lang.alias("lang")))
+    best = F.array_max(sums)
+    share = F.when(best.isNotNull(), F.least(best["score"] / total(F.col(runs), "n_words"), F.lit(1.0))).otherwise(0.0)
+    return F.struct(share.alias("score"),
+                    F.coalesce(best["lang"], F.lit(UNKNOWN)).alias("lang"))

@@ -54,7 +54,8 @@ def target_sizes(sources: DataFrame, budget: int, max_epochs: int = 3) -> DataFr
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, budget: int | None = None,
-                max_epochs: int = 3, seed: int = 0, id_col: str = "doc_id") -> DataFrame:
+                max_epochs: int = 3, seed: int = 0, id_col: str = "doc_id",
+                draw_by: str | None = None) -> DataFrame:
     """How much of every document the mix takes.
 
     `docs` has `id_col`, `source` and `text`; `weights` has one row (source,
@@ -63,13 +64,13 @@ def mix_sources(docs: DataFrame, weights: DataFrame, budget: int | None = None,
     source_size, target, copies (whole repetitions) and taken (words taken;
     what exceeds copies * size is the beginning of one more repetition).
 
-    Equal ids are drawn alike.  Null and empty texts have size 0 and take 0;
+    Equal ids are drawn alike, or equal values of the column `draw_by`.  Null and empty texts have size 0 and take 0;
     a null source is a source like any other; a source without a weight takes
     nothing; an empty table gives an empty result.  The draw depends on the
-    ids and `seed` only, never on how rows are partitioned."""
+    these and `seed` only, never on how rows are partitioned."""
     sized = write_table(docs.select(
         F.col(id_col), F.col("source"), word_count("text").alias("size"),
-        F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(BUCKETS)).alias("bucket")), "sizes")
+        F.pmod(F.xxhash64(F.lit(seed), F.col(draw_by or id_col)), F.lit(BUCKETS)).alias("bucket")), "sizes")
     buckets = sized.groupBy("source", "bucket").agg(F.sum("size").alias("bucket_size"))
     buckets = write_table(buckets, "buckets")
     sources = buckets.groupBy("source").agg(F.sum("bucket_size").alias("source_size"))

@@ -65,8 +65,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     documents."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
     model = languages.fit_on_sample(docs.where(~_held_out(4, 2)))
-    return languages.label_languages(docs, model).select(
-        "doc_id", _held_out(4, 2).alias("held_out"), "lang_pred", "score")
+    labelled = languages.label_languages(docs, model).withColumn("main", languages.main_language())
+    return labelled.select("doc_id", _held_out(4, 2).alias("held_out"), F.col("main.lang").alias("lang_pred"),
+                           F.col("main.score").alias("score"), "runs")
 
 
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,8 @@ _LETTERS[ord("0"):ord("9") + 1] = 0x20
 @dataclass
 class Words:
     """`of` gives each word of the texts as a place among the distinct words;
-    text i has the words `bounds[i]:bounds[i + 1]`.  `codes` holds the distinct
+    text i has the words `bounds[i]:bounds[i + 1]`, which lie between `starts` and
+    `stops` in the texts' joined bytes.  `codes` holds the distinct
     words' characters, each word between two separators at `gaps`."""
 
     of: np.ndarray
@@ -29,6 +30,8 @@ class Words:
     hashes: np.ndarray
     codes: np.ndarray
     gaps: np.ndarray
+    starts: np.ndarray
+    stops: np.ndarray
 
 
 def split_words(texts: pa.Array, digits: bool = True) -> Words:
@@ -36,13 +39,14 @@ def split_words(texts: pa.Array, digits: bool = True) -> Words:
     data = (_ALNUM if digits else _LETTERS)[data]
     starts, stops, bounds = word_spans(data, ends)
     hashes, first, of = np.unique(StretchHasher(data)(starts, stops), return_index=True, return_inverse=True)
+    places = starts, stops
     starts, sizes = starts[first], (stops - starts)[first]
     before = np.cumsum(sizes + 1) - sizes
     joined = np.full(int(sizes.sum()) + len(sizes) + 1, 0x20, np.uint8)
     step = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     joined[np.repeat(before, sizes) + step] = data[np.repeat(starts, sizes) + step]
     codes = np.frombuffer(joined.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
-    return Words(of, bounds, hashes, codes, np.flatnonzero(codes == 0x20))
+    return Words(of, bounds, hashes, codes, np.flatnonzero(codes == 0x20), *places)
 
 
 def grams(words: Words, sizes: tuple[int, ...], buckets: int) -> tuple[np.ndarray, np.ndarray]:

@@ -1,4 +1,6 @@
+import random
 import re
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -51,6 +53,27 @@ def test_near_matches_need_slop(spark, documents, prose):
     assert [(r["items"], r.near_items) for r in rows] == [([1], []), ([], [1]), ([], [])]
 
 
+def test_near_matches_equal_brute_force(spark, documents):
+    # Made-up texts of few words, so that windows nearly match often.
+    rng = random.Random(2)
+    draw = lambda n: [rng.choice("abcdefghij") for _ in range(n)]
+    items = [(i, draw(6)) for i in range(12)]
+    texts = [draw(80) for _ in range(40)] + [items[0][1] * 3]
+    counts = Counter(w for t in texts for w in t)
+    bench = spark.createDataFrame([(i, " ".join(w)) for i, w in items], "item_id long, text string")
+    got = {r.doc_id: r for r in decontamination.benchmark_overlap(
+        documents([" ".join(t) for t in texts]), bench, window=4, slop=1).collect()}
+    for d, text in enumerate(texts):
+        exact, near = set(), set()
+        for i, item in items:
+            for w in (item[k:k + 4] for k in range(3)):
+                offset = min(range(4), key=lambda o: (counts[w[o]], o))
+                for start in (p - offset for p, word in enumerate(text) if word == w[offset]):
+                    if set(w) <= set(text[max(0, start - 1):start + 5]):
+                        (exact if start >= 0 and text[start:start + 4] == w else near).add(i)
+        assert (got[d]["items"], got[d].near_items) == (sorted(exact), sorted(near - exact))
+
+
 def test_empty_tables_and_equal_ids(spark, documents, prose):
     text = prose(8, 20)
     docs = documents([text, prose(9, 10)], ids=[5, 5])

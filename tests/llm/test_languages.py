@@ -18,20 +18,42 @@ def model():
     return languages.fit(pa.array([text(x, 80, i) for i, x in enumerate(langs)]), langs)
 
 
-def test_held_out_and_mixed_texts(documents, odd_texts):
+def predict(spark, fitted, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = languages.label_languages(docs, fitted).select("*", languages.main_language().alias("main"))
+    return sorted(rows.collect())
+
+
+def test_held_out_texts(spark, documents, odd_texts):
     fitted = model()
     langs = [lang for lang in SOUNDS for _ in range(30)]
-    found, score = fitted.predict(pa.array([text(x, 5 + i, 1000 + i) for i, x in enumerate(langs)]))
-    assert np.mean(np.array(found) == langs) > 0.97 and score.min() >= 0 and score.max() <= 1
-    # The longer part of a mixed text decides, wherever it stands.
-    mixed = [text("aa", 30, i) + " " + text("cc", 60, i) for i in range(10)]
-    assert fitted.predict(pa.array(mixed))[0] == ["cc"] * 10
-
-    rows = languages.label_languages(documents(odd_texts), fitted).orderBy("doc_id").collect()
+    found = predict(spark, fitted, [text(x, 5 + i, 1000 + i) for i, x in enumerate(langs)])
+    assert np.mean([r.main.lang == x for r, x in zip(found, langs)]) > 0.97
+    assert all(0 < r.main.score <= 1 for r in found)
+    rows = predict(spark, fitted, odd_texts)
     none = [i for i, t in enumerate(odd_texts) if not any(c.isalpha() for c in t or "")]
-    assert [r.doc_id for r in rows if r.lang_pred == "und"] == none
-    assert fitted.predict(pa.array(["12 🙂 — …", "漢字", "ß"]))[0][0] == "und"
-    assert "und" not in fitted.predict(pa.array(["漢字", "ß"]))[0]
+    assert [r.doc_id for r in rows if r.main.lang == "und"] == none == [r.doc_id for r in rows if not r.runs]
+    assert [r.main.lang == "und" for r in predict(spark, fitted, ["12 🙂 — …", "漢字", "ß"])] == [True, False, False]
+    assert languages.label_languages(documents(odd_texts), fitted).columns == ["doc_id", "runs"]
+
+
+def test_runs_change_where_the_language_does(spark):
+    # Made-up texts that switch from one language to another and back.
+    rng = random.Random(5)
+    parts = [[(x, text(x, rng.randint(15, 60), i)) for x in rng.sample(sorted(SOUNDS), 2) * 2] for i in range(40)]
+    texts = [" — 🙂\n".join(t for _, t in p) for p in parts]
+    right = words = 0
+    for row, whole, said in zip(predict(spark, model(), texts), texts, parts):
+        assert all(a.end <= b.start and a.lang != b.lang for a, b in zip(row.runs, row.runs[1:]))
+        for r in row.runs:
+            place = 0
+            for x, t in said:
+                start = whole.index(t, place)
+                place = start + len(t)
+                inside = whole[max(r.start, start):min(r.end, place)] if r.start < place and start < r.end else ""
+                right, words = right + len(inside.split()) * (r.lang == x), words + len(inside.split())
+        assert row.main.lang in {x for x, _ in said}
+    assert words > 5000 and right / words > 0.95
 
 
 def test_probabilities_match_enumeration():
@@ -53,5 +75,6 @@ def test_probabilities_match_enumeration():
 def test_without_labels_everything_is_unknown(documents, odd_texts):
     docs = documents(odd_texts).selectExpr("doc_id", "text", "cast(null as string) as lang")
     fitted = languages.fit_on_sample(docs)
-    assert {r.lang_pred for r in languages.label_languages(docs, fitted).collect()} == {"und"}
+    found = languages.label_languages(docs, fitted).select(languages.main_language().alias("main")).collect()
+    assert {(r.main.lang, r.main.score) for r in found} == {("und", 0.0)}
     assert languages.label_languages(docs.limit(0), fitted).count() == 0

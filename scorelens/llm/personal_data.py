@@ -1,14 +1,16 @@
 """Personal data in texts: patterns, and a character-level tagger beside them.
 
 E-mail addresses, IP addresses, payment card numbers and phone numbers in their
-usual forms are found by patterns.  A bidirectional LSTM with CRF transitions,
-trained on such spans, reads characters in context and adds spans that the
-patterns miss.
+usual forms are found by patterns.  A bidirectional LSTM with CRF transitions
+reads characters in context and adds spans that the patterns miss, above all
+addresses written out in words (`jane at example dot org`).  It is trained on
+the patterns' spans and on copies of their texts in which the addresses are
+written out, and other words are strewn in that look like parts of one.
 
 The tagger works on overlapping windows.  Each window is decoded by itself;
 where windows overlap, the label wins that the windows give with more context
-around it, so a span is cut by no window's edge.  As every kind of span holds a
-digit or an `@`, windows without either need no decoding.
+around it, so a span is cut by no window's edge.  Every span holds a digit, an
+`@` or the word `dot`; windows without any of these need no decoding.
 """
 
 from __future__ import annotations
@@ -38,7 +40,11 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
-_TRIGGER = re.compile(r"[0-9@]")
+_TRIGGER = re.compile(r"[0-9@]|(?<![A-Za-z])[Dd][Oo][Tt](?![A-Za-z])")
+_AT = re.compile(r"(?<![a-z])at(?![a-z])", re.IGNORECASE)
+
+# How addresses are written out: what stands for `@` and for a full stop.
+WRITTEN_OUT = ((" at ", " dot "), (" (at) ", " (dot) "), ("(at)", "(dot)"), (" [at] ", " [dot] "), (" AT ", " DOT "))
 
 
 def _luhn(digits: str) -> bool:
@@ -58,8 +64,6 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
             found.append((0, start, match.end()))
         done = match.end() if match else at + 1
         at = text.find("@", done)
-    if not _TRIGGER.search(text):
-        return found
     for m in _IP.finditer(text):
         if all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or 0) <= 255 for p in m[0].split(".")):
             found.append((1, *m.span()))
@@ -239,23 +243,68 @@ def fit(texts: list[str], spans: list[list[tuple[int, int, int]]], rounds: int =
     return tagger
 
 
+def write_out(text: str, spans: list[tuple[int, int, int]], rng: np.random.Generator
+              ) -> tuple[str, list[tuple[int, int, int]]]:
+    """`text` with its e-mail addresses written out in words, and its spans.
+    Between spans a space can turn into words that no address belongs to."""
+    out, found, done = "", [], 0
+    for kind, start, end in sorted(spans, key=lambda s: s[1:]):
+        if start < done:
+            continue
+        plain, span = text[done:start], text[start:end]
+        gaps = [i for i, c in enumerate(plain[:-1]) if c == " "]
+        if gaps and rng.random() < 0.7:
+            gap = int(rng.choice(gaps[-8:]))
+            plain = plain[:gap] + str(rng.choice([" at ", " dot ", " at the dot ", " a dot at "])) + plain[gap + 1:]
+        if kind == 0:
+            at, dot = WRITTEN_OUT[rng.integers(len(WRITTEN_OUT))]
+            span = span.replace("@", at).replace(".", dot)
+        out += plain
+        found.append((kind, len(out), len(out) + len(span)))
+        out, done = out + span, end
+    return out + text[done:], found
+
+
+def fit_with_written_out(texts: list[str], seed: int = 0) -> Tagger:
+    """Train on the patterns' spans as they are and written out."""
+    rng = np.random.default_rng(seed)
+    spans = [pattern_spans(t) for t in texts]
+    other = [write_out(t, s, rng) for t, s in zip(texts, spans) if any(k == 0 for k, *_ in s)]
+    return fit([*texts, *(t for t, _ in other)], [*spans, *(s for _, s in other)], seed=seed)
+
+
 def fit_on_sample(docs: DataFrame, max_rows: int = MAX_TRAINING, id_col: str = "doc_id") -> Tagger:
-    """Train on the pattern spans of `docs`: on the `max_rows` texts with an
-    `@` or a run of digits that come first by a hash of their ids."""
+    """Train on the pattern spans of `docs` and on the same addresses written out:
+    on the `max_rows` texts with an `@` or a run of digits that come first by a
+    hash of their ids."""
     known = docs.where(F.col("text").rlike("@|[0-9][0-9]")).select(id_col, "text")
     rows = (hashed_sample(known, max_rows, id_col)
             .orderBy(F.xxhash64(id_col), id_col, "text").limit(max_rows))
 
     def train(table: pa.Table) -> dict:
         texts = table["text"].to_pylist()
-        return vars(fit(texts, [pattern_spans(t) for t in texts]))
+        return vars(fit_with_written_out(texts))
     return Tagger(**fit_in_task(rows, train))
 
 
+def _possible(kind: int, span: str) -> bool:
+    """Whether a span can be of its kind: patterns and tagger agree on which
+    numbers are cards and IP addresses."""
+    digits = _NOT_DIGIT.sub("", span)
+    if kind == 0:
+        return bool(_TRIGGER.search(span)) and ("@" in span or bool(_AT.search(span)))
+    if kind == 1:
+        parts = [p for p in _NOT_DIGIT.split(span) if p]
+        return len(parts) == 4 and all(len(p) <= 3 and int(p) <= 255 for p in parts)
+    if kind == 2:
+        return 13 <= len(digits) <= 19 and _luhn(digits)
+    return 9 <= len(digits) <= 15
+
+
 def added_spans(base: list[tuple[int, int, int]], tagged: list[tuple[int, int, int]], text: str,
                 least: int = 7) -> list[tuple[int, int, int]]:
-    """The tagger's spans that touch no pattern span and hold a digit or `@`
-    and at least `least` characters."""
+    """The tagger's spans that touch no pattern span, have at least `least`
+    characters and could be what they are taken for."""
     taken = sorted((s, e) for _, s, e in base)
     starts = np.array([s for s, _ in taken])
     reach = np.maximum.accumulate([e for _, e in taken]) if taken else starts
@@ -270,7 +319,7 @@ def added_spans(base: list[tuple[int, int, int]], tagged: list[tuple[int, int, i
             continue
         i = int(np.searchsorted(starts, end)) - 1
         free = i < 0 or reach[i] <= start
-        if free and end - start >= least and _TRIGGER.search(text, start, end):
+        if free and end - start >= least and _possible(kind, text[start:end]):
             kept.append((kind, start, end))
     return kept
 

@@ -63,6 +63,30 @@ def test_tagger_finds_unseen_spans(prose):
     assert sum(len(s) for s in tagger.spans([joined])[0:1]) >= 54
 
 
+def test_tagger_finds_addresses_written_out_in_words(prose):
+    rng = random.Random(6)
+
+    def address(at="@", dot="."):
+        name = f"{prose(rng.random(), 1)}{dot}{rng.randint(10, 99)}"
+        return f"{name}{at}mail{rng.randint(1, 9)}{dot}example{dot}com"
+
+    texts = [f"{prose(i, 30)} {address()} {prose(i + 500, 30)} 4111 1111 1111 {rng.randint(1000, 9999)} {prose(i + 900, 5)}"
+             for i in range(400)]
+    tagger = personal_data.fit_with_written_out(texts)
+    found = clean = 0
+    for i in range(100):
+        written = address(*personal_data.WRITTEN_OUT[i % len(personal_data.WRITTEN_OUT)])
+        unseen = f"{prose(5000 + i, 20)} {written} {prose(6000 + i, 20)}"
+        other = f"{prose(7000 + i, 20)} at the dot {prose(8000 + i, 6)} 4111 1111 1111 1112 {prose(9000 + i, 9)}"
+        assert not personal_data.pattern_spans(unseen) + personal_data.pattern_spans(other)
+        start = unseen.index(written)
+        spans, none = (personal_data.added_spans([], s, t) for s, t in zip(tagger.spans([unseen, other]), (unseen, other)))
+        # A letter more or less at the edges still masks the address.
+        found += any(k == 0 and abs(a - start) <= 1 and abs(b - start - len(written)) <= 1 for k, a, b in spans)
+        clean += not none
+    assert found >= 85 and clean >= 97
+
+
 def test_slopes_of_the_network(prose):
     """The slopes are those of the loss, by finite differences."""
     tagger = personal_data.Tagger(size=3)

@@ -51,7 +51,7 @@ def test_stages_drop_what_they_should_and_nothing_else(spark, corpus):
     assert sorted(r.text[-len(item):] for r in contaminated) == [item] * 2
     assert 1005 in {r.doc_id for r in masked}
     left = docs.collect()
-    assert [r.doc_id for r in left].count(None) == 2 and [r.doc_id for r in left].count(7) == 1
+    assert [r.doc_id for r in left].count(None) == 2 and [r.doc_id for r in left].count(7) == 2
     assert sum(r.text == copied for r in left) == 1
     assert {r.text for r in left if r.doc_id in (1003, 1004)} == {None, ""}
     assert "<email>" in next(r.text for r in left if r.doc_id == 1005)

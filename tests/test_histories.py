@@ -91,3 +91,10 @@ def test_sql_leaves_the_callers_views_alone(spark):
     assert got.first()[0] == 5 and spark.table("mine").count() == 3
     assert not spark.catalog.tableExists("other")
     spark.catalog.dropTempView("mine")
+
+
+def test_clusters_of_no_sittings(spark, sf001, scratch_dir):
+    exam_table(spark, sf001).limit(0).write.parquet(f"{scratch_dir}/exam_scores.parquet")
+    none = models.score_profile_clusters(spark, scratch_dir)
+    assert none.count() == 0 and none.columns == models.score_profile_clusters(spark, sf001).columns
+    assert models.early_warning_scores(spark, scratch_dir).count() == 0

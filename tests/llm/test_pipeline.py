@@ -27,7 +27,7 @@ def corpus(spark, prose, tmp_path_factory):
     spark.createDataFrame([(1, item), (2, None), (3, "")], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     copied = texts[1]
     rows = [(i, t, f"s{i % 3}") for i, t in texts.items()]
-    rows += [(1000, copied, "s1"), (1001, copied + " end", None), (None, prose(901, 80), "s0"), (None, prose(902, 80), "s0"),
+    rows += [(1000, copied, "s1"), (1001, copied + " end", None), (None, prose(901, 80), "s2"), (None, prose(902, 80), "s2"),
              (7, prose(903, 80), "s2"), (7, item, "s2"), (1002, prose(904, 15) + " " + item, "s1"), (1003, None, "s1"),
              (1004, "", None), (1005, prose(905, 50) + " jane.9@mail1.example.com " + prose(906, 50), "s2")]
     docs = spark.createDataFrame([(*r, 1.5, 2, "x", None, 7) for r in rows],
@@ -60,7 +60,8 @@ def test_stages_drop_what_they_should_and_nothing_else(spark, corpus):
     texts = {r.text for r in left if r.text}
     assert all(any(t.startswith(r.text) for t in texts) for r in mixed)
     assert max(sum(m.text == t for m in mixed) for t in texts) <= 3
-    assert {r.doc_id for r in mixed} >= {None}
+    # The heaviest source is taken whole at least once, rows without an id included.
+    assert {r.text for r in left if r.source == "s2" and r.text} <= {r.text for r in mixed}
 
 
 def test_stages_of_no_documents(spark, corpus):

@@ -81,3 +81,25 @@ def write_new_version(df: DataFrame, root: str) -> str:
     path = f"{root.rstrip('/')}/v={(versions[-1] + 1 if versions else 1):06d}"
     df.write.mode("error").parquet(path)
     return path
+
+
+def add_increment(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> None:
+    """Add rows to the tables under `root` in one step: readers see the rows of
+    all of them, or none if the job stops early.  Earlier files stay as they are.
+    One job at a time may add to a root."""
+    versions = _versions(spark, root, committed=False)
+    step = f"{root.rstrip('/')}/v={(versions[-1] + 1 if versions else 1):06d}"
+    for name, df in tables.items():
+        df.write.mode("error").parquet(f"{step}/{name}")
+    fs, marker, _ = _hadoop_fs(spark, f"{step}/_SUCCESS")
+    fs.create(marker, False).close()
+
+
+def read_increments(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """The rows added to `table` under `root`, with the number of their step in
+    `v`.  Raises FileNotFoundError if no step is complete."""
+    root = root.rstrip("/")
+    paths = [f"{root}/v={n:06d}/{table}" for n in _versions(spark, root)]
+    if not paths:
+        raise FileNotFoundError(f"no complete step under {root}")
+    return spark.read.option("basePath", root).parquet(*paths)

@@ -11,7 +11,7 @@ def test_catalog_lists_every_report():
     assert {"score_summary", "student_progress", "stream_ingest_uploads",
             "run_sql_report", "grade_transitions"} <= names
     assert not names & {"sittings", "exam_table", "ingest_uploads", "upsert_into_table"}
-    assert len(names) == 93
+    assert len(names) == 94
 
 
 def test_select_and_distinct_operators(spark, sf001):

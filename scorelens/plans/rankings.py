@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from scorelens.functions.scores import PASS_MARK
 from scorelens.operators import ranking
 from scorelens.operators.prepare import composite_score, pass_flags
+from scorelens.operators.staging import stage
 from scorelens.plans.common import sittings
 from scorelens.sources.tables import read_table
 
@@ -16,7 +17,7 @@ SCORES = ["math_score", "reading_score", "writing_score"]
 
 def rank_students(spark: SparkSession, folder: str) -> DataFrame:
     """Sittings of each term ranked by math score, highest first."""
-    df = sittings(spark, folder, ["term", "math_score"])
+    df = stage(sittings(spark, folder, ["term", "math_score"]))
     return ranking.rank_rows(df, "math_score", by=["term"]).select(
         "sitting_id", "term", "math_score", "rank", "dense_rank", "percent_rank", "cume_dist")
 
@@ -93,7 +94,7 @@ SELECT school_code, position::INT AS position, sitting_id, average FROM r WHERE
 def top_students_with_ties(spark: SparkSession, folder: str) -> DataFrame:
     """Per term, every sitting whose math score ranks in the top five,
     keeping all ties."""
-    df = sittings(spark, folder, ["term", "math_score"]).where(F.col("math_score").isNotNull())
+    df = stage(sittings(spark, folder, ["term", "math_score"]).where(F.col("math_score").isNotNull()))
     return ranking.top_with_ties(df, "math_score", 5, by=["term"]).select(
         "term", "sitting_id", "math_score", "rank")
 

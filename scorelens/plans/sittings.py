@@ -13,7 +13,7 @@ from scorelens.operators.prepare import (
     composite_score as _composite, one_per_sitting, pass_fail as _pass_fail,
     scores_long as _scores_long,
 )
-from scorelens.operators.staging import broadcast_if_small
+from scorelens.operators.staging import broadcast_if_small, stage
 from scorelens.plans.common import exam_table, sittings, sql_clean
 from scorelens.sources.tables import SCHEMAS, read_table
 
@@ -145,7 +145,7 @@ def standardized_scores(spark: SparkSession, folder: str) -> DataFrame:
 
     The per-term statistics are one aggregate (a row per term), broadcast
     back to the sittings after a size check."""
-    df = sittings(spark, folder, ["term", *SCORES])
+    df = stage(sittings(spark, folder, ["term", *SCORES]))
     stats = df.groupBy("term").agg(
         *[F.avg(f"{s}_score").alias(f"_m_{s}") for s in SUBJECTS],
         *[joins.deviation(f"{s}_score").alias(f"_d_{s}") for s in SUBJECTS])
@@ -174,7 +174,7 @@ FROM s JOIN t ON s.term IS NOT DISTINCT FROM t.term
 def compare_to_group(spark: SparkSession, folder: str) -> DataFrame:
     """Each sitting's math score against the mean and spread of its student
     group."""
-    df = sittings(spark, folder, ["student_group", "math_score"], clean=["student_group"])
+    df = stage(sittings(spark, folder, ["student_group", "math_score"], clean=["student_group"]))
     return joins.compare_to_group(df, "math_score", by=["student_group"]).select(
         "sitting_id", "student_group", "math_score", "group_mean", "delta", "z_score")
 

@@ -18,7 +18,7 @@ _MODULES = [summaries, sittings, rankings, students, rosters, uploads, results,
 _HELPERS = {"sittings", "exam_table", "exam_views", "sql_report", "write_and_read_partitioned",
             "ingest_uploads", "upsert_into_table", "conversion_table",
             "extend_score_history", "early_warning_model", "start_school_results",
-            "apply_to_school_results", "compact_school_results", "read_school_results"}
+            "apply_to_school_results", "compact_school_results", "read_school_results", "follow_uploads"}
 
 
 def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -4,6 +4,7 @@ scale, an anonymous table, and the audit that precedes both."""
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -174,8 +175,7 @@ def audit_exam_data(spark: SparkSession, folder: str) -> DataFrame:
         _failing(_uncovered_schemes(bands), ["scheme"], {"scheme_bands": F.col("covered")}),
     ]
     path = _new_path(spark, "quarantine")
-    for rows in failing:
-        rows.write.mode("append").parquet(path)
+    write_report(reduce(DataFrame.unionByName, failing), path)
     failed = spark.read.parquet(path).groupBy("check_name").agg(F.count("*").alias("n_failed"))
 
     covered = None

@@ -12,6 +12,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from scorelens.functions.scores import PASS_MARK
 from scorelens.operators import uploads as up
@@ -22,6 +23,7 @@ from scorelens.plans.uploads import UPSERT_SCORE_UPLOADS_SQL
 from scorelens.session import work_dir
 from scorelens.sources.sinks import add_increment, read_increments
 from scorelens.sources.tables import read_table
+from scorelens.streaming.common import start, stream_table
 
 GROUP = ["school_code", "year"]
 COUNTS = ["n_sittings", "n_complete", "total", "n_passed"]
@@ -83,6 +85,17 @@ def apply_to_school_results(uploads: DataFrame, root: str) -> int:
     return n_changed
 
 
+def follow_uploads(spark: SparkSession, folder: str, root: str, checkpoint: str,
+                   max_files_per_trigger: int | None = None, once: bool = True) -> StreamingQuery:
+    """Apply upload files to the results under `root` as they arrive in `folder`.
+    A batch that runs again after a stop changes nothing."""
+    def apply(lines: DataFrame, _: int) -> None:
+        apply_to_school_results(lines, root)
+
+    lines = stream_table(spark, folder, "score_uploads", max_files_per_trigger)
+    return start(lines, apply, checkpoint, once=once)
+
+
 def compact_school_results(spark: SparkSession, root: str, target: str) -> None:
     """Copy what applies now under `root` to a new root, so that readers no longer
     go through the rows of many files.  Later files go to `target`."""

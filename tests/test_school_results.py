@@ -59,3 +59,15 @@ def test_a_file_adds_only_what_it_touches_and_a_lost_step_is_redone(spark, sf001
     assert r.apply_to_school_results(one, root) == 1
     assert spark.read.parquet(f"{root}/v=000003/sittings").count() == 1
     assert spark.read.parquet(f"{root}/v=000003/results").count() == 1
+
+
+def test_results_follow_arriving_files_across_a_restart(spark, sf001, scratch_dir):
+    uploads = read_table(spark, sf001, "score_uploads")
+    folder, root = f"{scratch_dir}/in", f"{scratch_dir}/results"
+    r.start_school_results(read_table(spark, sf001, "exam_scores"), uploads.limit(0), root)
+    part = F.pmod(F.hash("upload_id"), F.lit(2))
+    for half in (1, 0):
+        uploads.where(part == half).coalesce(1).write.mode("append").parquet(f"{folder}/score_uploads.parquet")
+        r.follow_uploads(spark, folder, root, f"{scratch_dir}/progress").awaitTermination()
+    assert len(os.listdir(root)) == 3
+    assert assert_same(r.read_school_results(spark, root), sf001, r.REFRESH_SCHOOL_RESULTS_SQL) > 0

@@ -1,5 +1,6 @@
 import pytest
 
+from scorelens.operators import prepare
 from scorelens.plans import sittings as p
 from tests.oracle import assert_same
 
@@ -40,3 +41,12 @@ def test_normalize_labels_is_idempotent(spark, odd):
     once = p.normalize_labels(spark, odd)
     twice = once.select("sitting_id", *[clean_label(c).alias(c) for c in LABELS])
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+
+
+def test_copies_are_compared_only_in_parts_of_bounded_size(spark, sf01, monkeypatch):
+    monkeypatch.setattr(prepare, "COMPARED_ROWS", 500)
+    plan = p.dedupe_exam_scores(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    above, below = plan.split("Exchange hashpartitioning(sitting_id", 1)
+    assert "Aggregate" in above and "Aggregate" not in below
+    rows = spark.read.parquet(f"{sf01}/exam_scores.parquet").count()
+    assert f", {rows // 500 + 1})" in below.split("\n")[0]

@@ -11,6 +11,7 @@ from scorelens.functions.labels import LABELS, clean_label
 from scorelens.functions.scores import (
     SUBJECTS, parse_score, score_column, score_issue, trim_ascii,
 )
+from scorelens.operators.prepare import drop_copies
 
 SCORES = [score_column(s) for s in SUBJECTS]
 
@@ -33,7 +34,7 @@ def distinct_lines(uploads: DataFrame) -> DataFrame:
     so a distinct over the kept columns is enough.  The free-text comment,
     which no check reads and which can run to thousands of characters, is
     dropped before the shuffle."""
-    return uploads.drop("comment").distinct()
+    return drop_copies(uploads.drop("comment"), "upload_id", "line_no")
 
 
 def parse_lines(uploads: DataFrame) -> DataFrame:

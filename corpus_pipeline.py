@@ -77,9 +77,10 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The training mix: sources weighted 1, 2, 3 in turn, each document at
     most three times, one row per repetition."""
-    rows = with_row_key(_known(docs), "doc_key")
-    mixed = mixing.mix_sources(rows, mixing.cyclic_weights(rows), max_epochs=3, id_col="doc_key", draw_by="doc_id")
-    return _named(mixing.repeat_documents(rows, mixed, id_col="doc_key"), docs)
+    rows = _known(docs)
+    others = [c for c in rows.columns if c not in ("doc_id", "source")]
+    mixed = mixing.mix_sources(rows, mixing.cyclic_weights(rows), max_epochs=3, keep=others)
+    return _named(mixing.repeat_documents(mixed), docs)
 
 
 STAGES = [

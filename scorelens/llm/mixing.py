@@ -13,6 +13,8 @@ seeded part is found on sums per hash bucket.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,22 +57,25 @@ def target_sizes(sources: DataFrame, budget: int, max_epochs: int = 3) -> DataFr
 
 def mix_sources(docs: DataFrame, weights: DataFrame, budget: int | None = None,
                 max_epochs: int = 3, seed: int = 0, id_col: str = "doc_id",
-                draw_by: str | None = None) -> DataFrame:
+                draw_by: str | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """How much of every document the mix takes.
 
     `docs` has `id_col`, `source` and `text`; `weights` has one row (source,
     weight) per source.  `budget` is the size of the mix in words, by default
     that of `docs`.  Returns one row per document: `id_col`, source, size,
     source_size, target, copies (whole repetitions) and taken (words taken;
-    what exceeds copies * size is the beginning of one more repetition).
+    what exceeds copies * size is the beginning of one more repetition), and the
+    columns of `docs` named in `keep`.  With those, `docs` is read twice instead
+    of being written or shuffled, so it should be a stored table.
 
     Equal ids are drawn alike, or equal values of the column `draw_by`.  Null and empty texts have size 0 and take 0;
     a null source is a source like any other; a source without a weight takes
-    nothing; an empty table gives an empty result.  The draw depends on the
+    nothing; an empty table gives an empty result.  The draw depends on
     these and `seed` only, never on how rows are partitioned."""
-    sized = write_table(docs.select(
-        F.col(id_col), F.col("source"), word_count("text").alias("size"),
-        F.pmod(F.xxhash64(F.lit(seed), F.col(draw_by or id_col)), F.lit(BUCKETS)).alias("bucket")), "sizes")
+    measured = docs.select(
+        F.col(id_col), F.col("source"), *keep, word_count("text").alias("size"),
+        F.pmod(F.xxhash64(F.lit(seed), F.col(draw_by or id_col)), F.lit(BUCKETS)).alias("bucket"))
+    sized = measured if keep else write_table(measured, "sizes")
     buckets = sized.groupBy("source", "bucket").agg(F.sum("size").alias("bucket_size"))
     buckets = write_table(buckets, "buckets")
     sources = buckets.groupBy("source").agg(F.sum("bucket_size").alias("source_size"))
@@ -106,7 +111,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, budget: int | None = None,
     mixed = sized.join(ends, F.col("source").eqNullSafe(F.col("planned")), "left")
     taken = F.coalesce(F.col("whole") * F.col("size") + part, F.lit(0)).cast("long")
     return mixed.select(
-        F.col(id_col), "source", "size",
+        F.col(id_col), "source", *keep, "size",
         F.coalesce("source_size", F.lit(0)).cast("long").alias("source_size"),
         F.coalesce("target", F.lit(0.0)).alias("target"),
         F.when(F.col("size") > 0, F.floor(taken / F.col("size"))).otherwise(0)
@@ -122,14 +127,20 @@ def cyclic_weights(docs: DataFrame, cycle: tuple[int, ...] = (1, 2, 3)) -> DataF
     return docs.select("source").distinct().select("source", turn.alias("weight"))
 
 
-def repeat_documents(docs: DataFrame, mixed: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The rows of the mix: each document of `docs` (ids are unique) as often
-    as `mixed` takes it, numbered by `repetition` from 1.  A repetition taken
-    in part keeps its first words."""
-    plan = mixed.where("taken > 0").select(
-        F.col(id_col).alias("mixed_id"), F.col("size").alias("mixed_size"),
-        F.col("taken").alias("mixed_taken"))
-    rows = docs.join(plan, F.col(id_col) == F.col("mixed_id"))
+def repeat_documents(docs: DataFrame, mixed: DataFrame | None = None, id_col: str = "doc_id") -> DataFrame:
+    """The rows of the mix: each document of `docs` as often as `mixed` takes it,
+    numbered by `repetition` from 1.  A repetition taken in part keeps its first
+    words.
+
+    `mixed` is matched by id, which must be unique.  Leave it out if `docs` are
+    rows of `mix_sources` that kept their texts: they are repeated where they
+    are, whatever their ids."""
+    plan = {"size": "mixed_size", "taken": "mixed_taken"}
+    if mixed is None:
+        rows = docs.where("taken > 0").withColumnsRenamed(plan)
+    else:
+        chosen = mixed.where("taken > 0").select(F.col(id_col).alias("mixed_id"), *plan).withColumnsRenamed(plan)
+        rows = docs.join(chosen, F.col(id_col) == F.col("mixed_id"))
     times = F.ceil(F.col("mixed_taken") / F.col("mixed_size")).cast("int")
     rows = rows.withColumn("repetition", F.explode(F.sequence(F.lit(1), times)))
     left = (F.col("mixed_taken") - (F.col("repetition") - 1) * F.col("mixed_size")).cast("int")

@@ -71,3 +71,13 @@ def test_rows_are_repeated_as_planned(spark, documents, prose):
         assert docs.columns == list(r.asDict())[:-1]
         words[r.doc_id] += len(r.text.split())
     assert words == {r.doc_id: r.taken for r in mixed.collect() if r.taken}
+
+
+def test_kept_texts_are_repeated_where_they_are(spark, documents, prose):
+    docs = documents([prose(i, 11) for i in range(40)], ["a"] * 30 + ["b"] * 10)
+    weights = mixing.cyclic_weights(docs)
+    joined = mixing.repeat_documents(docs, mixing.mix_sources(docs, weights))
+    in_place = mixing.repeat_documents(mixing.mix_sources(docs, weights, keep=["text"]))
+    columns = ["doc_id", "source", "text", "repetition"]
+    assert sorted(in_place.select(columns).collect()) == sorted(joined.select(columns).collect())
+    assert "Exchange hashpartitioning" not in in_place._jdf.queryExecution().executedPlan().toString()

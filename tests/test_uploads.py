@@ -1,5 +1,6 @@
 import pytest
 
+from scorelens.operators import prepare
 from scorelens.operators.uploads import distinct_lines
 from scorelens.plans import uploads as p
 from tests.oracle import assert_same
@@ -22,7 +23,8 @@ def test_matches_sql(spark, request, data, query, sql):
     assert assert_same(query(spark, folder), folder, sql) > 0
 
 
-def test_lines_are_compared_only_after_the_shuffle(spark, sf01):
+def test_lines_are_compared_only_after_the_shuffle(spark, sf01, monkeypatch):
+    monkeypatch.setattr(prepare, "COMPARED_ROWS", 500)
     lines = distinct_lines(spark.read.parquet(f"{sf01}/score_uploads.parquet"))
     above, below = lines._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning(upload_id", 1)
     assert "Aggregate" in above and "Aggregate" not in below
